@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tagweave.operators.rules import Rule, rule_by_text
+from tagweave.operators.rules import Rule, rule_id
 
 # Weak shopping-gender label: a line is labelled 1 when its colour or its
 # product type is one usually bought for women.
@@ -56,8 +56,8 @@ def share_vote(labelled: DataFrame, label_col: str, rules: Sequence[Rule],
     ``share1`` is the member's share of class-1 lines; at least ``share``
     takes rule '2' (female), ``1 - share1`` at least ``share`` takes rule '1'.
     """
-    female = rule_by_text(rules, "2").tag_id
-    male = rule_by_text(rules, "1").tag_id
+    female = rule_id(rules, "2")
+    male = rule_id(rules, "1")
     s = labelled.groupBy(F.col("member_id").alias("user_id")).agg(
         (F.sum(F.col(label_col)) / F.count("*")).alias("share1"))
     return s.select("user_id", "share1",
@@ -79,12 +79,11 @@ def return_rate_tags(lines: DataFrame, orders: DataFrame, rules: Sequence[Rule],
     s = (joined.filter(F.col("after_sale_status").isNotNull())
          .groupBy(F.col("member_id").alias("user_id"))
          .agg((F.count_if(F.col("after_sale_status").isin(1, 2)) / F.count("*")).alias("share")))
-    hi_id = rule_by_text(rules, "high").tag_id
-    mid_id = rule_by_text(rules, "medium").tag_id
-    lo_id = rule_by_text(rules, "low").tag_id
-    tag = (F.when(F.col("share") >= high, F.lit(hi_id))
-           .when(F.col("share") >= medium, F.lit(mid_id)).otherwise(F.lit(lo_id)))
-    return s.select("user_id", tag.cast("bigint").alias("tag_id"), "share")
+    tag = (F.when(F.col("share") >= high, F.lit(rule_id(rules, "high")))
+           .when(F.col("share") >= medium, F.lit(rule_id(rules, "medium")))
+           .otherwise(F.lit(rule_id(rules, "low"))))
+    return (s.select("user_id", tag.cast("bigint").alias("tag_id"), "share")
+            .filter(F.col("tag_id").isNotNull()))
 
 
 def favourite(lines: DataFrame, orders: DataFrame, column: str) -> DataFrame:

@@ -71,6 +71,8 @@ def validate_rules(rules: dict[int, list[Rule]], kinds: dict[int, set[str]]) ->
         if not tag_rules:
             raise CatalogError(f"tag {parent} has no visible value rules")
         for r in tag_rules:
+            if r.rule is None:
+                continue  # a value without a rule text can never be earned
             if r.kind not in allowed:
                 raise CatalogError(
                     f"rule {r.tag_id} of tag {parent} is {r.kind!r} ({r.rule!r}); "
@@ -89,12 +91,13 @@ def _first_match(pairs: Sequence[tuple[Column, int]]) -> Column:
 
 def match_text(value: Column, rules: Sequence[Rule]) -> Column:
     """Tag id of the first rule whose text equals ``value`` exactly."""
-    return _first_match([(value == F.lit(r.text), r.tag_id) for r in rules])
+    return _first_match([(value == F.lit(r.rule), r.tag_id) for r in rules if r.rule is not None])
 
 
 def match_prefix(value: Column, rules: Sequence[Rule], n: int = 3) -> Column:
     """Tag id of the first rule whose first ``n`` characters start ``value``."""
-    return _first_match([(value.startswith(F.lit(r.text[:n])), r.tag_id) for r in rules])
+    return _first_match([(value.startswith(F.lit(r.rule[:n])), r.tag_id)
+                         for r in rules if r.rule is not None])
 
 
 def bound_condition(value: Column, r: Rule) -> Column | None:
@@ -131,6 +134,14 @@ def match_tightest_span(value: Column, rules: Sequence[Rule]) -> Column:
     return _first_match([(value <= F.lit(r.hi), r.tag_id) for r in spans])
 
 
+def rule_id(rules: Sequence[Rule], text: str) -> int | None:
+    """Id of the first rule (in ``ord`` order) whose trimmed text is ``text``."""
+    for r in rules:
+        if r.rule is not None and r.rule.strip() == text:
+            return r.tag_id
+    return None
+
+
 def rule_by_text(rules: Sequence[Rule], text: str) -> Rule:
     for r in rules:
         if r.text.strip() == text:
