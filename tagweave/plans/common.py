@@ -25,6 +25,19 @@ def rules_of(tables: Tables, *parents: int) -> dict[int, list[Rule]]:
     return load_rules(tables.catalog(), parents)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where several branches of one job consume the same shuffled result:
+    the shuffle runs once, lineage is cut (a lost executor re-reads files
+    instead of recomputing the shuffle), and each branch still gets column
+    pruning from the Parquet reader.
+    """
+    path = new_output_path(df.sparkSession, "work", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_as_of(assignments: DataFrame, as_of: dt.date) -> DataFrame:
     """Long assignment rows ``(user_id, tag_type, parent_id, tag_id, as_of)``."""
     return assignments.select(F.col("user_id").cast("bigint"),

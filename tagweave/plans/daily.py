@@ -18,7 +18,7 @@ from tagweave.operators import orders as O
 from tagweave.operators import web as W
 from tagweave.operators.member_tags import MEMBER_ATTRIBUTES, attribute_tags
 from tagweave.operators.rules import CatalogError, validate_rules
-from tagweave.plans.common import DEFAULT_AS_OF, open_tables, publish, rules_of
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, publish, rules_of
 from tagweave.sources.logs import member_views
 from tagweave.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def daily_assignments(tables: Tables, as_of: dt.date,
 
     web = {m: p for p, m in tags.items() if m in WEB_MODELS}
     if web:
-        views = member_views(tables.logs())
+        views = materialize(member_views(tables.logs()), "member_views")
         if "last_visit" in web:
             p = web["last_visit"]
             parts.append(_with_parent(W.last_visit_tags(views, as_of, rules[p]), p))
