@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagweave.functions.profiles import profile_user
 from tagweave.operators.filters import key_range
 from tagweave.plans.common import open_tables
-from tagweave.session import new_output_path
+from tagweave.session import new_output_path, shared_dir
 from tagweave.sources.catalog_scan import scan_tag_sources
 from tagweave.sources.delimited import parse_log_lines, tab_line
 from tagweave.sources.keyed import rows_to_cells, write_sorted
 from tagweave.sources.tables import SOURCE_TABLES
-from tagweave.sources.warehouse import strip_control, upsert, with_key_counts
+from tagweave.sources.warehouse import strip_control, upsert, with_key_counts, write_version
 
 log = logging.getLogger(__name__)
 
@@ -61,11 +61,9 @@ def bulk_load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four source tables to warehouse tables without control characters."""
     t = open_tables(spark, data_dir)
-    base = new_output_path(spark, "warehouse", "import")
     written = []
     for name in SOURCE_TABLES:
-        path = f"{base}/{name}"
-        strip_control(t.read(name)).write.parquet(path)
+        path = write_version(strip_control(t.read(name)), f"{shared_dir(spark)}/tagweave/warehouse/{name}")
         written.append(spark.read.parquet(path).select(F.lit(name).alias("table"))
                        .groupBy("table").agg(F.count("*").alias("rows")))
     out = written[0]

@@ -6,6 +6,8 @@ snapshot; the snapshot being read is never overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
@@ -63,3 +65,43 @@ def with_key_counts(df: DataFrame, key: str, name: str = "key_rows") -> DataFram
     """
     counts = df.groupBy(key).agg(F.count("*").alias(name))
     return df.join(counts, key)
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_version(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version of the warehouse table at ``table_dir``.
+
+    Versions are named so that text order is time order; the newest one is
+    the table's current copy, so a rerun replaces the previous copy for every
+    reader without deleting files that an earlier run wrote.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{table_dir}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def current_version(spark, table_dir: str) -> str | None:
+    """Path of the newest complete version of a warehouse table, if any."""
+    p, fs = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith("v="))
+    for name in reversed(names):
+        done, _ = _fs(spark, f"{table_dir}/{name}/_SUCCESS")
+        if fs.exists(done):
+            return f"{table_dir}/{name}"
+    return None
+
+
+def read_current(spark, table_dir: str) -> DataFrame:
+    path = current_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {table_dir}")
+    return spark.read.parquet(path)

@@ -216,3 +216,14 @@ def test_fit_or_load_reuses_the_saved_model(spark, sf001, scratch):
     first = ml_jobs.fit_or_load(M.kmeans(3), feats, path, KMeansModel)
     second = ml_jobs.fit_or_load(M.kmeans(5), feats, path, KMeansModel)
     assert len(second.clusterCenters()) == len(first.clusterCenters())
+
+
+def test_warehouse_rerun_replaces_the_current_copy(spark, scratch):
+    from tagweave.sources.warehouse import read_current, write_version
+    # Made-up rows for the test, with a line break and a U+0001 to strip.
+    from tagweave.sources.warehouse import strip_control
+    df = spark.createDataFrame([(1, "a\nb\u0001c"), (2, None)], "id long, s string")
+    first = write_version(strip_control(df), f"{scratch}/members")
+    second = write_version(strip_control(df.filter("id = 1")), f"{scratch}/members")
+    assert first != second
+    assert [tuple(r) for r in read_current(spark, f"{scratch}/members").collect()] == [(1, "abc")]
