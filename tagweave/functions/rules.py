@@ -32,8 +32,11 @@ def _empty_to_null(c: Column) -> Column:
 
 
 def parse_rule(rule: Column) -> Column:
-    """``struct(kind, lo, hi, lo_closed, hi_closed, unit)`` for a rule text."""
-    r = strip_ws(rule)
+    """``struct(kind, lo, hi, lo_closed, hi_closed, unit)`` for a rule text.
+
+    ``rule`` should already be trimmed (see ``with_rule_bounds``).
+    """
+    r = rule
     is_range = r.rlike(RANGE_PATTERN)
     r_lo = F.regexp_extract(r, RANGE_PATTERN, 1).try_cast("double")
     r_u1 = F.regexp_extract(r, RANGE_PATTERN, 2)
@@ -74,3 +77,13 @@ def parse_rule(rule: Column) -> Column:
     return F.struct(kind.alias("kind"), lo.cast("double").alias("lo"),
                     hi.cast("double").alias("hi"), lo_closed.alias("lo_closed"),
                     hi_closed.alias("hi_closed"), unit.alias("unit"))
+
+
+def with_rule_bounds(df, rule_col: str = "rule", out: str = "b"):
+    """Add the parsed bounds of ``rule_col`` as struct column ``out``.
+
+    The text is trimmed once in its own projection, so the parser's many
+    references to it stay cheap to analyse and evaluate.
+    """
+    trimmed = df.withColumn("_rule_trimmed", strip_ws(df[rule_col]))
+    return trimmed.withColumn(out, parse_rule(trimmed["_rule_trimmed"])).drop("_rule_trimmed")

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, functions as F
 
-from tagweave.functions.rules import parse_rule, strip_ws
+from tagweave.functions.rules import strip_ws, with_rule_bounds
 
 # The catalog tree has five levels; walking six parent links covers it.
 MAX_DEPTH = 6
@@ -24,9 +24,9 @@ def catalog_rules(catalog: DataFrame) -> DataFrame:
     """Typed bounds of every level-5 rule whose parent is a level-4 tag."""
     values = catalog.filter(F.col("level") == VALUE_LEVEL).alias("v")
     tags = catalog.filter(F.col("level") == TAG_LEVEL).select("id").alias("t")
-    parsed = (values.join(F.broadcast(tags), F.col("v.pid") == F.col("t.id"), "left_semi")
-              .select(F.col("id").alias("tag_id"), F.col("pid").alias("parent_id"),
-                      "ord", "rule", "state", parse_rule(F.col("rule")).alias("b")))
+    parsed = with_rule_bounds(
+        values.join(F.broadcast(tags), F.col("v.pid") == F.col("t.id"), "left_semi")
+        .select(F.col("id").alias("tag_id"), F.col("pid").alias("parent_id"), "ord", "rule", "state"))
     return parsed.select("tag_id", "parent_id", "ord", "rule", "b.kind", "b.lo", "b.hi",
                          "b.lo_closed", "b.hi_closed", "b.unit", "state")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagweave.functions.masking import mask_identifier, mask_name
-from tagweave.functions.rules import parse_rule
+from tagweave.functions.rules import with_rule_bounds
 from tagweave.functions.times import parse_log_time
 from tagweave.operators.audience import audience_composite
 from tagweave.operators.filters import ConditionError, filter_conditions, parse_conditions
@@ -18,7 +18,7 @@ def test_rule_forms(spark):
     texts = ["1", "0-7", "0.8~0.9", "1222-0119", "<150", ">=180", "7day", "60second-299second",
              "<60second", "<0-0.1", "high", "/cart", " 8-14 "]
     df = spark.createDataFrame([(t,) for t in texts], "rule string")
-    got = {r["rule"]: r["b"] for r in df.select("rule", parse_rule(F.col("rule")).alias("b")).collect()}
+    got = {r["rule"]: r["b"] for r in with_rule_bounds(df).collect()}
     assert got["1"]["kind"] == "literal" and got["1"]["lo"] is None
     assert (got["0-7"]["kind"], got["0-7"]["lo"], got["0-7"]["hi"]) == ("range", 0.0, 7.0)
     assert (got["0.8~0.9"]["lo"], got["0.8~0.9"]["hi"]) == (0.8, 0.9)
