@@ -125,6 +125,7 @@ def spend_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished orders paid with the exact code 'alipay', counted without returning them."""
     t = open_tables(spark, data_dir)
-    o = t.orders()
-    return o.agg(F.count_if(F.col("finish_time").isNotNull()
-                            & (F.col("payment_code") == "alipay")).alias("n"))
+    hits = t.orders().filter(F.col("finish_time").isNotNull() & (F.col("payment_code") == "alipay"))
+    # A plain filter reaches the Parquet scan as pushed predicates (row groups
+    # whose statistics exclude 'alipay' are skipped); the count is map-side.
+    return hits.agg(F.count(F.lit(1)).alias("n"))
