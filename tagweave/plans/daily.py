@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import orders as O
@@ -46,9 +47,19 @@ def scheduled_tags(tables: Tables, models=DAILY_MODELS) -> dict[int, str]:
     return {r["id"]: r["model_name"] for r in rows}
 
 
-def daily_assignments(tables: Tables, as_of: dt.date,
-                      tags: dict[int, str] | None = None) -> DataFrame:
-    """``(user_id, parent_id, tag_id)`` of all scheduled daily tags."""
+def member_columns(tags: dict[int, str]) -> list[str]:
+    return sorted({"id", *(MEMBER_ATTRIBUTES[m].column for m in tags.values()
+                           if m in MEMBER_ATTRIBUTES)})
+
+
+def daily_assignments(tables: Tables, as_of: dt.date, tags: dict[int, str] | None = None,
+                      members: DataFrame | None = None) -> DataFrame:
+    """``(user_id, parent_id, tag_id)`` of all scheduled daily tags.
+
+    ``members`` may pass one shared (persisted) projection of the members
+    table so the attribute tags and the visit-frequency member list read it
+    once.
+    """
     tags = scheduled_tags(tables) if tags is None else tags
     rules = rules_of(tables, *tags)
     try:
@@ -58,8 +69,10 @@ def daily_assignments(tables: Tables, as_of: dt.date,
     parts: list[DataFrame] = []
 
     member_specs = {p: MEMBER_ATTRIBUTES[m] for p, m in tags.items() if m in MEMBER_ATTRIBUTES}
+    if members is None:
+        members = tables.members()
     if member_specs:
-        parts.append(attribute_tags(tables.members(), member_specs, rules))
+        parts.append(attribute_tags(members, member_specs, rules))
 
     order_models = {p: m for p, m in tags.items() if m in O.ORDER_MODEL_KINDS}
     if order_models:
@@ -83,7 +96,7 @@ def daily_assignments(tables: Tables, as_of: dt.date,
         if "visit_frequency" in web:
             p = web["visit_frequency"]
             parts.append(_with_parent(
-                W.visit_frequency(tables.members(), views, as_of, rules[p])
+                W.visit_frequency(members, views, as_of, rules[p])
                 .filter(F.col("tag_id").isNotNull()), p))
         if "pages_seen" in web:
             p = web["pages_seen"]
@@ -103,5 +116,9 @@ def daily_tag_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     """Run the day's scheduled tags, publish them and return the assignments."""
     t = open_tables(spark, data_dir)
     tags = scheduled_tags(t)
-    snap, _ = publish(t, daily_assignments(t, as_of, tags), tags, as_of, "daily")
+    members = t.members().select(*member_columns(tags)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        snap, _ = publish(t, daily_assignments(t, as_of, tags, members), tags, as_of, "daily")
+    finally:
+        members.unpersist()
     return spark.read.parquet(snap).select("user_id", "tag_type", "parent_id", "tag_id", "as_of")
