@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.llm.bpe import encode_texts
+from tagweave.llm.langid import fit_profiles, predict_language
 from tagweave.llm.packing import pack
+from tagweave.llm.quality import fit_references, rate_quality
+from tagweave.llm.warc import read_archives, write_archives
+from tagweave.session import new_output_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +38,26 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of all documents' tokens in training sequences of at most 2048 tokens."""
     return pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and describe each record read back."""
+    folder = new_output_path(spark, "archives", "pages")
+    manifest = folder + "-manifest"
+    write_archives(table(spark, data_dir, "pages"), folder).write.parquet(manifest)
+    return read_archives(spark.read.parquet(manifest), folder, payload=False).drop("payload").withColumnRenamed("id", "page_id")
+
+
+def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document, against references from all documents."""
+    docs = table(spark, data_dir, "documents")
+    return rate_quality(docs, fit_references(docs)).withColumnRenamed("id", "doc_id")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; profiles come from three of four documents."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = predict_language(docs, fit_profiles(docs.filter(~held_out)))
+    return found.select(F.col("id").alias("doc_id"), F.crc32(F.col("id").cast("string")) % 4 == 2, "lang_pred",
+                        "score").toDF("doc_id", "held_out", "lang_pred", "score")
