@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.llm.bpe import encode_texts
 from tagweave.llm.langid import fit_profiles, predict_language
+from tagweave.llm.ngram_join import join_documents
 from tagweave.llm.packing import pack
+from tagweave.llm.ppm import score_texts
 from tagweave.llm.quality import fit_references, rate_quality
 from tagweave.llm.warc import read_archives, write_archives
 from tagweave.session import new_output_path
@@ -61,3 +63,16 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = predict_language(docs, fit_profiles(docs.filter(~held_out)))
     return found.select(F.col("id").alias("doc_id"), F.crc32(F.col("id").cast("string")) % 4 == 2, "lang_pred",
                         "score").toDF("doc_id", "held_out", "lang_pred", "score")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; six of seven documents are learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = score_texts(table(spark, data_dir, "documents"), ~held_out)
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles are similar by 85 per cent."""
+    return join_documents(table(spark, data_dir, "documents"), 4, 85).withColumnRenamed("id", "doc_id")
