@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.llm.bpe import encode_texts
 from tagweave.llm.langid import fit_profiles, predict_language
+from tagweave.llm.lines import duplicate_lines
 from tagweave.llm.ngram_join import join_documents
 from tagweave.llm.packing import pack
 from tagweave.llm.ppm import score_texts
@@ -76,3 +77,9 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of four-word shingles are similar by 85 per cent."""
     return join_documents(table(spark, data_dir, "documents"), 4, 85).withColumnRenamed("id", "doc_id")
+
+
+def find_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document of which an earlier equal or near copy exists, and where."""
+    return duplicate_lines(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id").withColumn(
+        "n_duplicates", F.size("duplicates"))
