@@ -123,6 +123,8 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
             for e in range(1, edits + 1):
                 now.append(((reach[e] & match) | reach[e - 1] | (reach[e - 1] >> 1) | (now[e - 1] << 1)) & full)
             reach = now
+            if not i % 16 and not reach[edits].any():
+                break
             end = n == i + 1
             if end.any():
                 out[part[end]] = (reach[edits] & bit)[end] > 0
@@ -166,7 +168,8 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
                     if not near[at]:
                         hit = counts_near(letters[first:last], letters[at], edits)
                         near[at] = hit.sum() > 1
-            yield pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(line[near])], ["key", "line"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(line[near]), pa.array(letters[near].view(np.int64))],
+                                             ["key", "line", "letters"])
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for flat in slices(batches):
@@ -180,7 +183,8 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "key"):
             key, line, body = table.column("key").to_numpy(), table.column("line").to_numpy(), table.column("body").to_pylist()
-            pair = np.flatnonzero(key[1:] == key[:-1])
+            letters = table.column("letters").to_numpy().view(np.uint64)
+            pair = np.flatnonzero((key[1:] == key[:-1]) & counts_near(letters[1:], letters[:-1], edits))
             pair = pair[within_edits([body[i] for i in pair], [body[i + 1] for i in pair], edits)]
             a, b = [line[pair]], [line[pair + 1]]
             joined = np.zeros(len(key), bool)
@@ -193,7 +197,9 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
                     reached, left = [left[0]], left[1:]
                     while reached and len(left):
                         at = reached.pop()
-                        hit = within_edits([body[at]] * len(left), [body[i] for i in left], edits)
+                        hit = counts_near(letters[left], letters[at], edits)
+                        if hit.any():
+                            hit[hit] = within_edits([body[at]] * hit.sum(), [body[i] for i in left[hit]], edits)
                         a.append(np.full(hit.sum(), line[at]))
                         b.append(line[left[hit]])
                         reached += left[hit].tolist()
@@ -204,10 +210,10 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
         return df.repartition("key").sortWithinPartitions("key", "line")
 
     keyed = by_key(rows.mapInArrow(entries, "key bigint, line bigint, letters bigint"))
-    found = materialize(keyed.mapInArrow(candidates, "key bigint, line bigint"), "line-candidates")
+    found = materialize(keyed.mapInArrow(candidates, "key bigint, line bigint, letters bigint"), "line-candidates")
     wanted = found.select("line").distinct()
     body = rows.mapInArrow(bodies, "line bigint, body binary").join(wanted, "line").dropDuplicates(["line"])
-    return by_key(found.join(body, "line").select("key", "line", "body")).mapInArrow(verified, "a bigint, b bigint")
+    return by_key(found.join(body, "line").select("key", "line", "letters", "body")).mapInArrow(verified, "a bigint, b bigint")
 
 
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
