@@ -47,8 +47,10 @@ def hash_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """Hashes of the spans; what lies between them does not count."""
     if not len(starts):
         return np.empty(0, np.uint64)
-    values = byte_values(data)
-    values[data == 10] = 0
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    values = byte_values(data) * np.cumsum(edges[:-1]).astype(np.uint64)
     return mix(hash_spans(values[starts[0]:], starts - starts[0]) + (ends - starts).astype(np.uint64))
 
 
@@ -101,10 +103,10 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     ``edits`` below the main one to ``edits`` above.  All pairs advance together.
     """
     out = np.zeros(len(left), bool)
-    order = np.argsort([*map(len, left)], kind="stable")
+    order = np.argsort(np.fromiter(map(len, left), np.int64, len(left)), kind="stable")
     for part in np.split(order, range(2048, len(order), 2048)):
         a, b = [left[i] for i in part], [right[i] for i in part]
-        n, m = np.array([*map(len, a)]), np.array([*map(len, b)])
+        n, m = (np.fromiter(map(len, x), np.int64, len(part)) for x in (a, b))
         width = int(max(n.max(initial=0), m.max(initial=0))) + 2 * edits + 1
         x, y = np.full((width, len(part)), 256, np.int16), np.full((width + 2 * edits, len(part)), 257, np.int16)
         for i, (p, q) in enumerate(zip(a, b)):
