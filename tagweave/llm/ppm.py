@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagweave.llm.langid import counted
-from tagweave.llm.textbatch import (LOWER, SLICE_BYTES, Flat, Words, gather, hash_spans, hash_words, mix, slices, texts, words)
+from tagweave.llm.textbatch import (LOWER, SLICE_BYTES, Flat, Words, gather, hash_spans, hash_words, slices, texts, words)
 from tagweave.plans.common import materialize
 
 ORDER = 4
