@@ -14,8 +14,8 @@ def tag_id_list(text: Column) -> Column:
     collapse.  NULL text gives an empty list.
     """
     pieces = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda x: F.trim(x))
-    numeric = F.filter(pieces, lambda x: x.rlike(r"^[0-9]{1,18}$"))
-    return F.array_distinct(F.transform(numeric, lambda x: x.cast("bigint")))
+    numeric = F.filter(pieces, lambda x: x.rlike(r"^[0-9]+\z"))
+    return F.array_distinct(F.array_compact(F.transform(numeric, lambda x: x.try_cast("bigint"))))
 
 
 def profile_user(user_id: Column) -> Column:

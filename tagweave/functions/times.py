@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+# The end of the year 9999, the last second that a timestamp text can name.
+LAST_SECOND = 253_402_300_799
 LOG_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
 
 
@@ -24,12 +26,12 @@ def parse_log_time(text: Column) -> Column:
     Parsing happens with the session in UTC, see ``tagweave.session``.
     """
     parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in LOG_TIME_FORMATS]
-    epoch = F.when(text.rlike(r"^[0-9]{1,12}$"),
-                   F.timestamp_seconds(text.try_cast("bigint")))
+    seconds = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    epoch = F.when(seconds <= LAST_SECOND, F.timestamp_seconds(seconds))
     return F.coalesce(*parsed, epoch).cast("timestamp_ntz")
 
 
 def whole_number(text: Column) -> Column:
     """Text trimmed and read as a whole number; NULL when it is not one."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))

@@ -72,6 +72,9 @@ def catalog_paths(catalog: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         step = nodes.select(F.col("id").alias(f"a{i}"), F.col("name").alias(f"n{i}"),
                             F.col("pid").alias(f"p{i + 1}"))
         walk = walk.join(F.broadcast(step), F.col(f"p{i}") == F.col(f"a{i}"), "left")
+    over = F.coalesce(F.col(f"p{max_depth}"), F.lit(-1)) != -1
+    walk = walk.withColumn("id", F.when(over, F.raise_error(F.lit(f"the catalog is deeper than {max_depth} levels")))
+                           .otherwise(F.col("id")))
     ids = F.array(*[F.col(f"a{i}") for i in range(max_depth)])
     names = F.array(*[F.col(f"n{i}") for i in range(max_depth)])
     found = F.filter(F.arrays_zip(ids.alias("i"), names.alias("n")), lambda e: e["i"].isNotNull())

@@ -168,7 +168,7 @@ def naive_bayes_fit(train: DataFrame, dim: int, smoothing: float = 1.0,
     classes x dimensions numbers and is collected behind that bound.
     """
     sums = [F.sum(F.col(features)[j]).alias(f"s{j}") for j in range(dim)]
-    rows = train.groupBy(label).agg(F.count("*").alias("n"), *sums).limit(10_000).collect()
+    rows = train.groupBy(label).agg(F.count("*").alias("n"), *sums).collect()
     total = sum(r["n"] for r in rows)
     model = []
     for r in sorted(rows, key=lambda r: r[label]):

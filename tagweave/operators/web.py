@@ -133,8 +133,8 @@ def last_visit_tags(views: DataFrame, as_of: dt.date, rules: Sequence[Rule]) ->
 
 def recent_sessions(views: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """``(user_id, visits)``: distinct sessions in ``[as_of - days, as_of)``."""
-    start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    end = dt.datetime.combine(as_of, dt.time())
+    # Texts, since a Python datetime is read in the time zone of the machine.
+    start, end = (f"{day} 00:00:00" for day in (as_of - dt.timedelta(days=days), as_of))
     recent = views.filter((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
                           & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
     return recent.groupBy("user_id").agg(F.count_distinct("site_global_session").alias("visits"))
@@ -162,12 +162,3 @@ def pages_seen_tags(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                      for i, r in enumerate(rules)])
     return (seen.select("user_id", F.explode(held).alias("tag_id"))
             .filter(F.col("tag_id").isNotNull()))
-
-
-def six_point(value: Column, cuts: Sequence[tuple[int, int]], descending: bool) -> Column:
-    """Score 6..1 by thresholds; ``cuts`` are (threshold, score) tried in order."""
-    expr = None
-    for threshold, score in cuts:
-        cond = value <= threshold if not descending else value >= threshold
-        expr = F.when(cond, F.lit(score)) if expr is None else expr.when(cond, F.lit(score))
-    return expr.otherwise(F.lit(0))

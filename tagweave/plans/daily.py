@@ -43,7 +43,7 @@ def scheduled_tags(tables: Tables, models=DAILY_MODELS) -> dict[int, str]:
     cat = tables.catalog().filter((F.col("level") == 4) & (F.col("state") == ACTIVE))
     reg = tables.read("job_registry").filter(F.col("state") == ACTIVE)
     rows = (cat.select("id").join(reg.select(F.col("tag_id").alias("id"), "model_name"), "id")
-            .filter(F.col("model_name").isin(list(models))).limit(10_000).collect())
+            .filter(F.col("model_name").isin(list(models))).collect())
     return {r["id"]: r["model_name"] for r in rows}
 
 
@@ -121,4 +121,5 @@ def daily_tag_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
         snap, _ = publish(t, daily_assignments(t, as_of, tags, members), tags, as_of, "daily")
     finally:
         members.unpersist()
-    return spark.read.parquet(snap).select("user_id", "tag_type", "parent_id", "tag_id", "as_of")
+    return spark.read.parquet(snap).select(
+        "user_id", "tag_type", F.col("parent_id").cast("bigint"), "tag_id", "as_of")

@@ -88,9 +88,9 @@ def member_update_checks(updates: DataFrame) -> DataFrame:
     """``(id, modified, ok, reason)`` for each distinct uploaded member row."""
     rows = with_key_counts(updates.dropDuplicates(), "id")
     reason = (F.when(F.col("key_rows") > 1, F.lit("duplicate_key"))
-              .when(F.col("email").isNotNull() & ~F.col("email").rlike(r"^[^\s@]+@[^\s@]+\.[^\s@]+$"),
+              .when(F.col("email").isNotNull() & ~F.col("email").rlike(r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"),
                     F.lit("bad_email"))
-              .when(F.col("mobile").isNotNull() & ~F.col("mobile").rlike(r"^1[0-9]{10}$"),
+              .when(F.col("mobile").isNotNull() & ~F.col("mobile").rlike(r"^1[0-9]{10}\z"),
                     F.lit("bad_mobile"))
               .when(F.col("gender").isNotNull() & ~F.col("gender").isin(0, 1, 2), F.lit("bad_gender"))
               .when((F.col("birthday") > F.lit("2019-09-01").cast("date"))

@@ -107,10 +107,10 @@ def filter_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Identifier forms, tried in this order.
 IDENTIFIER_FORMS = (
-    ("mobile", r"^1[0-9]{10}$"),
+    ("mobile", r"^1[0-9]{10}\z"),
     ("email", r"@"),
-    ("qq", r"^[0-9]{5,11}$"),
-    ("id_card", r"^[0-9]{17}[0-9X]$"),
+    ("qq", r"^[0-9]{5,11}\z"),
+    ("id_card", r"^[0-9]{17}[0-9X]\z"),
 )
 IDENTIFIER_COLUMNS = ("mobile", "email", "qq", "id_card")
 

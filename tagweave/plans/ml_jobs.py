@@ -16,9 +16,8 @@ from tagweave.operators import ml as M
 from tagweave.operators import orders as O
 from tagweave.operators import scores as S
 from tagweave.operators import web as W
-from tagweave.operators.rules import rule_by_text
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, publish, published_tags, rules_of
-from tagweave.session import shared_dir
+from tagweave.session import new_output_path, shared_dir
 from tagweave.sources.logs import member_views
 
 log = logging.getLogger(__name__)
@@ -169,15 +168,15 @@ def _embeddings(t) -> DataFrame:
 
 def _split(df: DataFrame):
     test = F.col("vec_id") % TEST_EVERY == 0
-    return df.filter(~test), df.filter(test)
+    return df.filter(~test & F.col("label").isNotNull()), df.filter(test)
 
 
 def ml_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = 10) over the embeddings; the centres are saved with the model."""
     t = open_tables(spark, data_dir)
     feats = _embeddings(t)
-    path = model_path(spark, "embedding_kmeans", DEFAULT_AS_OF, t.data_dir)
-    model = fit_or_load(M.kmeans(EMBEDDING_K), feats, path, KMeansModel)
+    model = M.kmeans(EMBEDDING_K).fit(feats)
+    model.save(new_output_path(spark, "models", "embedding_kmeans"))
     return model.transform(feats).select("vec_id", F.col("cluster").cast("int"))
 
 
@@ -345,7 +344,10 @@ def tag_shopping_gender(spark: SparkSession, data_dir: str) -> DataFrame:
                      L.weak_label(F.col("og_color"), F.col("product_type")).cast("double")
                      .alias("label"),
                      M.hash_split(F.col("id")).alias("part"))).cache()
-    model: PipelineModel = M.categorical_tree_pipeline(GENDER_FEATURES, 7, 24).fit(
+    # A tree needs a bin for each category and one for categories it has not seen.
+    kinds = lines.agg(*[F.count_distinct(c) for c in GENDER_FEATURES]).first()
+    bins = max(24, max(kinds) + 1)
+    model: PipelineModel = M.categorical_tree_pipeline(GENDER_FEATURES, 7, bins).fit(
         lines.filter(F.col("part") == "train"))
     scored = model.transform(lines).cache()
     acc = {r["part"]: r["a"] for r in scored.groupBy("part").agg(

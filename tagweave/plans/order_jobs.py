@@ -29,7 +29,7 @@ def buy_cycle_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     rules = rules_of(t, PURCHASE_CYCLE)[PURCHASE_CYCLE]
     tags = O.buy_cycle_tags(t.orders(), DEFAULT_AS_OF, rules)
-    counts = tags.groupBy("tag_id").agg(F.count_distinct("user_id").alias("members"))
+    counts = tags.groupBy("tag_id").agg(F.count("*").alias("members"))
     bands = (t.catalog().filter((F.col("pid") == PURCHASE_CYCLE) & (F.col("level") == 5)
                                 & (F.col("state") != -1))
              .select(F.col("id").alias("tag_id"), "name"))

@@ -46,7 +46,7 @@ def wide_columns(t) -> list[int]:
     cat = t.catalog()
     parents = (cat.filter(F.col("level") == 5).select(F.col("pid").alias("id")).distinct()
                .join(cat.filter(F.col("level") == 4).select("id"), "id")
-               .orderBy("id").limit(10_000).collect())
+               .orderBy("id").collect())
     return [r["id"] for r in parents]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.plans.common import open_tables
 from tagweave.session import new_output_path
+from tagweave.sources.warehouse import hadoop_path
 from tagweave.streaming.logs import ingest_stream, raw_log_stream
 
 WEB_LOGS_FILE = "web_logs.parquet"
@@ -16,7 +17,11 @@ def _run(spark: SparkSession, data_dir: str, hourly: bool):
     schema = t.logs().schema
     base = new_output_path(spark, "streams", "web_logs")
     table, hourly_table = f"{base}/clean", f"{base}/hourly"
-    q = ingest_stream(raw_log_stream(spark, t.data_dir, schema, WEB_LOGS_FILE),
+    source, store = hadoop_path(spark, t.path("web_logs"))
+    stream = (raw_log_stream(spark, t.path("web_logs"), schema, "*.parquet")
+              if store.getFileStatus(source).isDirectory()
+              else raw_log_stream(spark, t.data_dir, schema, WEB_LOGS_FILE))
+    q = ingest_stream(stream,
                       table, f"{base}/checkpoint", hourly_table if hourly else None)
     q.awaitTermination()
     return table, hourly_table

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -72,7 +71,8 @@ def daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of 2019-08-10 by event time, half-open, copies once."""
     t = open_tables(spark, data_dir)
-    lo, hi = dt.datetime(2019, 8, 10), dt.datetime(2019, 8, 11)
+    # Texts, since a Python datetime is read in the time zone of the machine.
+    lo, hi = "2019-08-10 00:00:00", "2019-08-11 00:00:00"
     v = with_types(t.logs(), ("id", "log_time"))
     return (v.filter((F.col("ts") >= F.lit(lo).cast("timestamp_ntz"))
                      & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))

@@ -32,7 +32,7 @@ class SourceSpec:
 
 def source_specs(tables: Tables, tag_id: int) -> list[SourceSpec]:
     rows = (catalog_sources(tables.catalog()).filter(F.col("tag_id") == tag_id)
-            .orderBy("pos").limit(100).collect())
+            .orderBy("pos").collect())
     return [SourceSpec(r["tag_id"], r["pos"], r["kind"], r["source_table"],
                        tuple(r["fields"] or ()), r["conditions"]) for r in rows]
 

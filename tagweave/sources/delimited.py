@@ -40,8 +40,8 @@ def parse_log_lines(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines share an id, the line greatest in text order wins.
     """
     parsed, short = parse_delimited(dump, LOG_FIELDS)
-    keyed = parsed.filter(F.col("id").rlike(r"^[0-9]{1,18}$")).withColumn(
-        "id", F.col("id").cast("bigint"))
+    keyed = parsed.filter(F.col("id").rlike(r"^[0-9]+\z")).withColumn(
+        "id", F.col("id").try_cast("bigint")).filter(F.col("id").isNotNull())
     best = keyed.groupBy("id").agg(F.max(F.struct("_line", *LOG_FIELDS[1:])).alias("b"))
     return best.select("id", *[F.col(f"b.{c}").alias(c) for c in LOG_FIELDS[1:]]), short
 

@@ -11,7 +11,7 @@ def libsvm_lines(df: DataFrame, label: str, values: str) -> DataFrame:
     x = F.col(values).cast("array<double>")
     pairs = F.filter(F.transform(x, lambda v, i: F.when(v != 0, F.concat(
         (i + 1).cast("string"), F.lit(":"), v.cast("string")))), lambda s: s.isNotNull())
-    return df.filter(x.isNotNull()).select(F.concat_ws(
+    return df.filter(x.isNotNull() & F.col(label).isNotNull()).select(F.concat_ws(
         " ", F.col(label).cast("double").cast("string"), F.array_join(pairs, " ")).alias("value"))
 
 

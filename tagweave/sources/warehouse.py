@@ -67,7 +67,8 @@ def with_key_counts(df: DataFrame, key: str, name: str = "key_rows") -> DataFram
     return df.join(counts, key)
 
 
-def _fs(spark, path: str):
+def hadoop_path(spark, path: str):
+    """A path and its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,20 +82,20 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     reader without deleting files that an earlier run wrote.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_dir}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir}/copy-{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return path
 
 
 def current_version(spark, table_dir: str) -> str | None:
     """Path of the newest complete version of a warehouse table, if any."""
-    p, fs = _fs(spark, table_dir)
+    p, fs = hadoop_path(spark, table_dir)
     if not fs.exists(p):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(p)
-                   if st.isDirectory() and st.getPath().getName().startswith("v="))
+                   if st.isDirectory() and st.getPath().getName().startswith("copy-"))
     for name in reversed(names):
-        done, _ = _fs(spark, f"{table_dir}/{name}/_SUCCESS")
+        done, _ = hadoop_path(spark, f"{table_dir}/{name}/_SUCCESS")
         if fs.exists(done):
             return f"{table_dir}/{name}"
     return None

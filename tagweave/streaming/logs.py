@@ -77,11 +77,10 @@ def ingest_stream(raw_stream: DataFrame, table: str, checkpoint: str,
         if hourly_table is None:
             return
         # Hours the batch touches; recounting an hour a copy fell into is harmless.
-        hours = [r["hour"] for r in clean_rows(batch).select("hour")
-                 .filter(F.col("hour").isNotNull()).distinct().limit(100_000).collect()]
-        if not hours:
+        hours = clean_rows(batch).select("hour").filter(F.col("hour").isNotNull()).distinct()
+        if hours.isEmpty():
             return
-        touched = spark.read.parquet(table).filter(F.col("hour").isin(hours))
+        touched = spark.read.parquet(table).join(hours, "hour", "left_semi")
         (hourly_counts(touched).withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour_key").parquet(hourly_table))
