@@ -24,6 +24,7 @@ from tagweave.plans.common import materialize
 EDITS = 2
 #: Shorter lines have duplicates only where they are equal.
 MIN_BYTES = 30
+_PLACES = np.arange(0, 64, 4).astype(np.uint64)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
@@ -89,11 +90,8 @@ def letter_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def counts_near(a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
     """False where the letter counts differ more than that many edits can explain."""
-    total = np.zeros(np.broadcast(a, b).shape, np.uint8)
-    for k in range(16):
-        gap = (((a >> np.uint64(4 * k)) - (b >> np.uint64(4 * k))) & np.uint64(15)).astype(np.uint8)
-        total += np.minimum(gap, 16 - gap)
-    return total <= 2 * edits
+    gap = ((np.atleast_1d(a)[:, None] >> _PLACES) - (np.atleast_1d(b)[:, None] >> _PLACES)) & np.uint64(15)
+    return np.minimum(gap, np.uint64(16) - gap).sum(1) <= 2 * edits
 
 
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
