@@ -10,7 +10,7 @@ shuffled until then; texts follow for the lines that are left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from tagweave.plans.common import materialize
 EDITS = 2
 #: Shorter lines have duplicates only where they are equal.
 MIN_BYTES = 30
+#: Keys shared by more lines are divided before lines are compared.
+MANY_LINES = 256
 _PLACES = np.arange(0, 64, 4).astype(np.uint64)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -131,11 +133,79 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return out
 
 
-def groups(keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of the runs of equal keys that hold more than two rows."""
-    ends = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
-    for k in np.flatnonzero(np.diff(ends) > 2):
-        yield int(ends[k]), int(ends[k + 1])
+def close_pairs(keys: np.ndarray, letters: np.ndarray, edits: int,
+                wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with equal keys and near letter counts; all keys advance together.
+
+    Rows are sorted by key.  Neighbours come first, then rows at growing distance;
+    ``wanted`` says which pairs are still of interest at that time.
+    """
+    bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    rows, distance = np.arange(len(keys)), 0
+    while len(rows):
+        distance += 1
+        rows = rows[rows + distance < ends[rows]]
+        pair = rows[wanted(rows, rows + distance)]
+        pair = pair[counts_near(letters[pair], letters[pair + distance], edits)]
+        if len(pair):
+            yield pair, pair + distance
+
+
+def divide(keys: np.ndarray, lines: np.ndarray, letters: np.ndarray, edits: int) -> tuple[np.ndarray, ...]:
+    """Replace keys with many lines by finer ones that lines within ``edits`` edits still share.
+
+    So many edits change ``2 * edits`` of the sixteen letter counts at most.  With the counts
+    cut into one part more than that, near lines agree in at least one whole part.
+    """
+    bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+    sizes = np.diff(bounds)
+    many = np.repeat(sizes > MANY_LINES, sizes)
+    if not many.any():
+        return keys, lines, letters
+    parts = 2 * edits + 1
+    finer = [keys[~many]]
+    for part in range(parts):
+        mask = sum(15 << (4 * k) for k in range(part, 16, parts))
+        finer.append(mix(mix(keys[many].view(np.uint64) + np.uint64(part + 1)) + (letters[many] & np.uint64(mask))).view(np.int64))
+    keys = np.concatenate(finer)
+    lines, letters = (np.concatenate((x[~many], np.tile(x[many], parts))) for x in (lines, letters))
+    order = np.lexsort((lines, keys))
+    return keys[order], lines[order], letters[order]
+
+
+def connect(keys: np.ndarray, letters: np.ndarray, bodies: list[bytes], edits: int) -> tuple[list[int], list[int]]:
+    """Links between rows with equal keys: enough of them to connect all near lines."""
+    parent, held = np.arange(len(keys)), []
+    a, b = [], []
+
+    def settle() -> None:
+        nonlocal parent
+        i, j = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        apart = parent[i] != parent[j]
+        i, j = i[apart], j[apart]
+        near = within_edits([bodies[k] for k in i], [bodies[k] for k in j], edits)
+        for x, y in zip(i[near].tolist(), j[near].tolist()):
+            u, v = x, y
+            while parent[u] != u:
+                u = parent[u]
+            while parent[v] != v:
+                v = parent[v]
+            if u != v:
+                parent[max(u, v)] = min(u, v)
+                a.append(x)
+                b.append(y)
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+
+    for n, pair in enumerate(close_pairs(keys, letters, edits, lambda i, j: parent[i] != parent[j])):
+        held.append(pair)
+        if n < 2 or sum(len(i) for i, _ in held) >= 4096:
+            settle()
+    if held:
+        settle()
+    return a, b
 
 
 def near_lines(rows: DataFrame, edits: int) -> DataFrame:
@@ -159,15 +229,10 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
             key, line, letters = (table.column(c).to_numpy() for c in ("key", "line", "letters"))
             new = np.concatenate(([True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])))
             key, line, letters = key[new], line[new], letters[new].view(np.uint64)
+            key, line, letters = divide(key, line, letters, edits)
             near = np.zeros(len(key), bool)
-            pair = (key[1:] == key[:-1]) & counts_near(letters[1:], letters[:-1], edits)
-            near[1:] |= pair
-            near[:-1] |= pair
-            for first, last in groups(key):
-                for at in range(first, last):
-                    if not near[at]:
-                        hit = counts_near(letters[first:last], letters[at], edits)
-                        near[at] = hit.sum() > 1
+            for i, j in close_pairs(key, letters, edits, lambda i, j: ~(near[i] & near[j])):
+                near[i] = near[j] = True
             yield pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(line[near]), pa.array(letters[near].view(np.int64))],
                                              ["key", "line", "letters"])
 
@@ -183,28 +248,8 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "key"):
             key, line, body = table.column("key").to_numpy(), table.column("line").to_numpy(), table.column("body").to_pylist()
-            letters = table.column("letters").to_numpy().view(np.uint64)
-            pair = np.flatnonzero((key[1:] == key[:-1]) & counts_near(letters[1:], letters[:-1], edits))
-            pair = pair[within_edits([body[i] for i in pair], [body[i + 1] for i in pair], edits)]
-            a, b = [line[pair]], [line[pair + 1]]
-            joined = np.zeros(len(key), bool)
-            joined[pair] = True
-            for first, last in groups(key):
-                if joined[first:last - 1].all():
-                    continue
-                left = np.arange(first, last)
-                while len(left):
-                    reached, left = [left[0]], left[1:]
-                    while reached and len(left):
-                        at = reached.pop()
-                        hit = counts_near(letters[left], letters[at], edits)
-                        if hit.any():
-                            hit[hit] = within_edits([body[at]] * hit.sum(), [body[i] for i in left[hit]], edits)
-                        a.append(np.full(hit.sum(), line[at]))
-                        b.append(line[left[hit]])
-                        reached += left[hit].tolist()
-                        left = left[~hit]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            a, b = connect(key, table.column("letters").to_numpy().view(np.uint64), body, edits)
+            yield pa.RecordBatch.from_arrays([pa.array(line[a], pa.int64()), pa.array(line[b], pa.int64())], ["a", "b"])
 
     def by_key(df: DataFrame) -> DataFrame:
         return df.repartition("key").sortWithinPartitions("key", "line")

@@ -144,6 +144,24 @@ def test_duplicate_lines_equal_all_pairs(spark, none):
     assert lines.duplicate_lines(none).isEmpty()
 
 
+def test_dividing_large_groups_keeps_near_lines_together():
+    pick = np.random.RandomState(5)
+    raw = pick.randint(97, 101, (lines.MANY_LINES + 90, 12)).astype(np.uint8)
+    starts = np.arange(len(raw)) * 12
+    letters = lines.letter_counts(raw.ravel(), starts, starts + 12)
+    names = np.arange(len(raw))
+    keys, names, counts = lines.divide(np.where(names < 5, 1, 2), names, letters, 2)
+    assert len(keys) == 5 + 5 * (len(raw) - 5) and (np.diff(keys) >= 0).all()
+    shared = {}
+    for key, name in zip(keys.tolist(), names.tolist()):
+        shared.setdefault(name, set()).add(key)
+    near = [(a, b) for a, b in combinations(range(5, len(raw)), 2) if lines.counts_near(letters[a], letters[b], 2)[0]]
+    assert near and all(shared[a] & shared[b] for a, b in near)
+    every = lines.close_pairs(keys, counts, 2, lambda i, j: np.ones(len(i), bool))
+    found = {tuple(sorted(p)) for i, j in every for p in zip(names[i].tolist(), names[j].tolist())}
+    assert found >= set(near)
+
+
 def test_scores(docs, none):
     got = ppm.score_texts(docs.filter("doc_id is not null"), F.col("doc_id") % 5 != 0).collect()
     words = {i: (t or "").encode().lower().split() + [None] for i, t in made_texts() if i is not None}
