@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tagweave.llm.components import components
 from tagweave.llm.ngram_join import runs
-from tagweave.llm.textbatch import (SPACE, Flat, byte_values, hash_spans, mix, powers, slices, texts)
+from tagweave.llm.textbatch import SPACE, Flat, byte_values, mix, powers, slices, texts
 from tagweave.plans.common import materialize
 
 EDITS = 2
@@ -28,6 +28,14 @@ MIN_BYTES = 30
 MANY_LINES = 256
 _PLACES = np.arange(0, 64, 4).astype(np.uint64)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+_back = np.ones(1, np.uint64)
+_VALUES = byte_values(np.arange(256, dtype=np.uint8))
+#: Each low byte half counts in one of four 16-bit lanes of one of four sums.
+_HALVES = np.arange(256, dtype=np.uint64) & np.uint64(15)
+_LANES = [np.where(_HALVES // np.uint64(4) == k, np.uint64(1) << (_HALVES % np.uint64(4) * np.uint64(16)), np.uint64(0))
+          for k in range(4)]
+#: Slices of this size keep the arrays made from them in a processor's cache.
+LINE_SLICE = 256 << 10
 
 
 def line_spans(flat: Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,15 +54,22 @@ def line_spans(flat: Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return owner[full], number[full], starts[full], ends[full]
 
 
-def hash_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the spans; what lies between them does not count."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    edges = np.zeros(len(data) + 1, np.int8)
-    edges[starts] += 1
-    edges[ends] -= 1
-    values = byte_values(data) * np.cumsum(edges[:-1]).astype(np.uint64)
-    return mix(hash_spans(values[starts[0]:], starts - starts[0]) + (ends - starts).astype(np.uint64))
+class Spans:
+    """Hashes of any spans of ``data`` from one pass over its bytes."""
+
+    def __init__(self, data: np.ndarray):
+        global _back
+        n = len(data)
+        if len(_back) <= n:
+            _back = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, _INVERSE))), dtype=np.uint64)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_VALUES[data] * powers(n)[:n], out=self.sums[1:])
+
+    def hash(self, starts: np.ndarray, ends: np.ndarray, salt: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _back[starts] + mix(salt.astype(np.uint64)))
+
+    def lines(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.hash(starts, ends, ends - starts)
 
 
 def probes(edits: int) -> Iterator[tuple[int, int, int]]:
@@ -66,27 +81,30 @@ def probes(edits: int) -> Iterator[tuple[int, int, int]]:
                     yield shorter, part, shift
 
 
-def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
+def segment_keys(spans: Spans, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
     """One column of keys for each probe; a line's own segments are among them."""
-    values, n = byte_values(data), len(data)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(n)[:n], dtype=np.uint64)))
-    back = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, _INVERSE))), dtype=np.uint64)
     keys = []
     for shorter, part, shift in probes(edits):
         length = ends - starts - shorter
         first, last = (length * k // (edits + 1) for k in (part, part + 1))
         a = np.clip(starts + first + shift, starts, ends)
         b = np.clip(starts + last + shift, a, ends)
-        keys.append(mix((sums[b] - sums[a]) * back[a] + mix((length * (edits + 1) + part).astype(np.uint64))))
+        keys.append(spans.hash(a, b, length * (edits + 1) + part))
     return np.stack(keys, 1)
 
 
 def letter_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sixteen counts of low byte halves per line, each modulo 16, packed in 64 bits."""
     packed = np.zeros(len(starts), np.uint64)
-    for k in range(16):
-        sums = np.concatenate(([0], np.cumsum((data & 15) == k)))
-        packed |= ((sums[ends] - sums[starts]) & 15).astype(np.uint64) << np.uint64(4 * k)
+    for k in range(0, 16, 4):
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_LANES[k // 4][data], out=sums[1:])
+        four = sums[ends] - sums[starts]
+        for lane in range(4):
+            packed |= (four >> np.uint64(16 * lane) & np.uint64(15)) << np.uint64(4 * (k + lane))
+    for i in np.flatnonzero(ends - starts >= 1 << 16):  # too long for sums of 16 bits
+        counts = np.bincount(data[starts[i]:ends[i]] & 15, minlength=16) & 15
+        packed[i] = sum(int(c) << (4 * k) for k, c in enumerate(counts))
     return packed
 
 
@@ -133,6 +151,14 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return out
 
 
+def distinct_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows in order of key and line, each pair of them once."""
+    key, line = rows.column("key").to_numpy(), rows.column("line").to_numpy()
+    order = np.lexsort((line, key))
+    key, line = key[order], line[order]
+    return rows.take(pa.array(order[np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(order)]]))
+
+
 def close_pairs(keys: np.ndarray, letters: np.ndarray, edits: int,
                 wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows with equal keys and near letter counts; all keys advance together.
@@ -212,23 +238,24 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
     """Edges ``(a, b)`` that connect different lines within ``edits`` edits."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for flat in slices(batches):
+        for flat in slices(batches, size=LINE_SLICE):
             _, _, starts, ends = line_spans(flat)
-            lines, first = np.unique(hash_lines(flat.data, starts, ends), return_index=True)
+            spans = Spans(flat.data)
+            lines, first = np.unique(spans.lines(starts, ends), return_index=True)
             long = (ends - starts)[first] >= MIN_BYTES
             lines, starts, ends = lines[long], starts[first[long]], ends[first[long]]
             if len(lines):
-                keys = segment_keys(flat.data, starts, ends, edits)
+                keys = segment_keys(spans, starts, ends, edits)
                 spread = lambda x: pa.array(np.repeat(x, keys.shape[1]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel().view(np.int64)), spread(lines), spread(letter_counts(flat.data, starts, ends))],
                     ["key", "line", "letters"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "key"):
+        for table in runs(map(distinct_rows, batches), "key"):
+            table = distinct_rows(table.combine_chunks().to_batches()[0])
             key, line, letters = (table.column(c).to_numpy() for c in ("key", "line", "letters"))
-            new = np.concatenate(([True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])))
-            key, line, letters = key[new], line[new], letters[new].view(np.uint64)
+            letters = letters.view(np.uint64)
             key, line, letters = divide(key, line, letters, edits)
             near = np.zeros(len(key), bool)
             for i, j in close_pairs(key, letters, edits, lambda i, j: ~(near[i] & near[j])):
@@ -237,9 +264,9 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
                                              ["key", "line", "letters"])
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for flat in slices(batches):
+        for flat in slices(batches, size=LINE_SLICE):
             _, _, starts, ends = line_spans(flat)
-            lines, first = np.unique(hash_lines(flat.data, starts, ends), return_index=True)
+            lines, first = np.unique(Spans(flat.data).lines(starts, ends), return_index=True)
             raw = flat.data.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lines.view(np.int64)),
@@ -252,11 +279,11 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(line[a], pa.int64()), pa.array(line[b], pa.int64())], ["a", "b"])
 
     def by_key(df: DataFrame) -> DataFrame:
-        return df.repartition("key").sortWithinPartitions("key", "line")
+        return df.repartition("key").sortWithinPartitions("key")
 
     keyed = by_key(rows.mapInArrow(entries, "key bigint, line bigint, letters bigint"))
     found = materialize(keyed.mapInArrow(candidates, "key bigint, line bigint, letters bigint"), "line-candidates")
-    wanted = found.select("line").distinct()
+    wanted = materialize(found.select("line").distinct(), "line-wanted")  # stored, so that Spark knows its size
     body = rows.mapInArrow(bodies, "line bigint, body binary").join(wanted, "line").dropDuplicates(["line"])
     return by_key(found.join(body, "line").select("key", "line", "letters", "body")).mapInArrow(verified, "a bigint, b bigint")
 
@@ -272,11 +299,11 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = texts(docs, id_col, text_col).filter("id is not null")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for flat in slices(batches):
+        for flat in slices(batches, size=LINE_SLICE):
             owner, number, starts, ends = line_spans(flat)
             yield pa.RecordBatch.from_arrays(
                 [flat.rows.column("id").cast(pa.int64()).take(pa.array(owner)), pa.array(number.astype(np.int32)),
-                 pa.array(hash_lines(flat.data, starts, ends).view(np.int64))], ["id", "number", "line"])
+                 pa.array(Spans(flat.data).lines(starts, ends).view(np.int64))], ["id", "number", "line"])
 
     classes = components(near_lines(rows, edits), "line-classes").select(F.col("node").alias("line"), "root")
     lines = rows.mapInArrow(places, "id bigint, number int, line bigint").join(classes, "line", "left").select(
