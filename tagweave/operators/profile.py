@@ -110,22 +110,3 @@ def user_portrait(user_tags: DataFrame, catalog: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("ord", "tag_id", "tag_name"))).alias("v"))
     return agg.select("user_id", "group_id", "group_name",
                       F.transform(F.col("v"), lambda e: e["tag_name"]).alias("tag_names"))
-
-
-def rewrite_wide_column(wide: DataFrame, fresh: DataFrame, parent: int) -> DataFrame:
-    """Replace one ``t_<parent>`` column of a wide profile; other columns untouched.
-
-    ``fresh`` holds the tag's new ``(user_id, tag_id)`` rows.  Users that end
-    with no value in any column are dropped.
-    """
-    col = f"t_{parent}"
-    new_col = (fresh.groupBy("user_id").agg(
-        F.array_join(F.array_sort(F.collect_set("tag_id")).cast("array<string>"), ",")
-        .alias(col)))
-    others = [c for c in wide.columns if c not in ("user_id", col)]
-    out = wide.drop(col).join(new_col, "user_id", "full")
-    out = out.select("user_id", *[F.col(c) for c in wide.columns if c != "user_id"])
-    keep = F.lit(False)
-    for c in others + [col]:
-        keep = keep | F.col(c).isNotNull()
-    return out.filter(keep)

@@ -1,15 +1,16 @@
 """Visit statistics per member from page views, and the web-behaviour tags.
 
-All operators take ``member_views`` rows (de-duplicated, typed).  Per-member
-counts use ``groupBy`` with map-side partial aggregation, so a member who
-produces a large share of all views costs one partial row per task; the
-only window is per (member, visit session).
+All operators take typed views of identified members.  Tags are described by
+:class:`ViewTag`, so any number of them share one ``groupBy`` with map-side
+partial aggregation; a member who produces a large share of all views costs
+one partial row per task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -45,27 +46,38 @@ def daily_visits(views: DataFrame) -> DataFrame:
         F.count("*").alias("freq"), F.count_distinct("loc_url").alias("eng"))
 
 
-def _rank_to_tag(rank: Column, rules: Sequence[Rule]) -> Column:
-    ids = F.array(*[F.lit(r.tag_id).cast("bigint") for r in rules])
-    return F.when(rank < len(rules), F.element_at(ids, (rank + 1).cast("int")))
+class ViewTag(NamedTuple):
+    """A tag earned from statistics of a member's views: the aggregates, by name, and an
+    array of the tag ids that they lead to."""
+    stats: dict[str, Column]
+    tag_ids: Column
 
 
-def _mode_by_rank(views: DataFrame, rank: Column, rules: Sequence[Rule],
-                  unruled: Column | None = None) -> DataFrame:
-    """Per member, the rule position seen on most rows (ties: lowest position)."""
-    ranked = views.select("user_id", rank.alias("rk")).filter(F.col("rk").isNotNull())
-    counts = ranked.groupBy("user_id", "rk").agg(F.count("*").alias("n"))
-    best = counts.groupBy("user_id").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("rk").alias("rk"))).alias("b"))
-    return best.select("user_id", _rank_to_tag(F.col("b.rk"), rules).alias("tag_id")).filter(
-        F.col("tag_id").isNotNull())
+def view_stats(views: DataFrame, tags: Iterable[ViewTag]) -> DataFrame:
+    """One row per member with the statistics of all ``tags``, from one pass over the views."""
+    return views.groupBy("user_id").agg(*[c.alias(name) for t in tags for name, c in t.stats.items()])
 
 
-def _position(value: Column, conditions: Sequence[Column]) -> Column:
-    expr = None
-    for i, cond in enumerate(conditions):
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr if expr is not None else F.lit(None).cast("int")
+def earned(stats: DataFrame, tag: ViewTag) -> DataFrame:
+    """``(user_id, tag_id)`` rows of one tag."""
+    return stats.select("user_id", F.explode(tag.tag_ids).alias("tag_id")).filter(F.col("tag_id").isNotNull())
+
+
+def most_frequent(name: str, kinds: Sequence[tuple[Column, int | None]]) -> ViewTag:
+    """The tag of the kind most views are of; a view is of the first kind that it meets.
+
+    Ties go to the earlier kind.  Kinds without a tag earn none if they win.
+    """
+    if not kinds:
+        return ViewTag({}, F.array(F.lit(None).cast("bigint")))
+    kind = None
+    for i, (condition, _) in enumerate(kinds):
+        kind = F.when(condition, F.lit(i)) if kind is None else kind.when(condition, F.lit(i))
+    best = F.array_max(F.array(*[
+        F.struct(F.col(f"{name}_{i}").alias("views"), F.lit(-i).alias("place"), F.lit(tag).cast("bigint").alias("tag_id"))
+        for i, (_, tag) in enumerate(kinds)]))
+    return ViewTag({f"{name}_{i}": F.count_if(kind == i) for i in range(len(kinds))},
+                   F.array(F.when(best["views"] > 0, best["tag_id"])))
 
 
 def visit_hour(ts: Column) -> Column:
@@ -74,12 +86,10 @@ def visit_hour(ts: Column) -> Column:
     return F.when(h == 0, F.lit(24)).otherwise(h)
 
 
-def visit_hour_tags(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def visit_hour_tag(rules: Sequence[Rule]) -> ViewTag:
     """Usual hour band: the band holding most of a member's views."""
-    h = visit_hour(F.col("ts"))
-    conds = [bound_condition(h, r) for r in rules]
-    conds = [c if c is not None else F.lit(False) for c in conds]
-    return _mode_by_rank(views, _position(h, conds), rules)
+    bands = [(bound_condition(visit_hour(F.col("ts")), r), r.tag_id) for r in rules]
+    return most_frequent("hours", [(c, tag) for c, tag in bands if c is not None])
 
 
 def operating_system(agent: Column) -> Column:
@@ -94,71 +104,62 @@ def operating_system(agent: Column) -> Column:
     return expr
 
 
-def device_tags(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Usual operating system; ties go to the rule with the lowest ord.
-
-    Systems without a rule rank after all ruled ones and earn no tag if they win.
-    """
+def device_tag(rules: Sequence[Rule]) -> ViewTag:
+    """Usual operating system; systems without a rule rank last and earn no tag if they win."""
     system = operating_system(F.col("user_agent"))
-    ruled = [system == F.lit(r.text) for r in rules]
-    unruled = [system == F.lit(name) for name, _ in SYSTEM_PATTERNS]
-    rank = F.coalesce(_position(system, ruled), F.lit(len(rules)) + _position(system, unruled))
-    return _mode_by_rank(views, rank, rules)
+    return most_frequent("device", [(system == F.lit(r.text), r.tag_id) for r in rules]
+                         + [(system == F.lit(name), None) for name, _ in SYSTEM_PATTERNS])
 
 
 def dwell_times(views: DataFrame, max_gap: int = MAX_DWELL_SECONDS) -> DataFrame:
-    """``(user_id, mean_dwell)``: mean gap to the next view in the same session."""
-    w = Window.partitionBy("user_id", "site_global_session").orderBy("ts", "id")
-    gaps = views.select(
-        "user_id",
-        (F.unix_timestamp(F.lead("ts").over(w).cast("timestamp"))
-         - F.unix_timestamp(F.col("ts").cast("timestamp"))).alias("gap"))
-    return (gaps.filter(F.col("gap").isNotNull() & (F.col("gap") <= max_gap))
+    """``(user_id, mean_dwell)``: mean gap to the next view in the same session.
+
+    Longer gaps than ``max_gap`` do not count, so a view's next one lies in the same slot of
+    that many seconds or begins the following slot.  Each slot is sorted for itself, with the
+    first view of the slot after it; no task sorts a whole session.
+    """
+    slot = ["user_id", "site_global_session", "slot"]
+    at = F.unix_timestamp(F.col("ts").cast("timestamp"))
+    seen = views.select("user_id", "site_global_session", F.floor(at / max_gap).alias("slot"), at.alias("at"))
+    after = seen.groupBy(*slot).agg(F.min("at").alias("at")).withColumn("slot", F.col("slot") - 1)
+    gap = F.lead("at").over(Window.partitionBy(*slot).orderBy("at")) - F.col("at")
+    return (seen.unionByName(after).select("user_id", gap.alias("gap")).filter(F.col("gap") <= max_gap)
             .groupBy("user_id").agg(F.avg(F.col("gap").cast("double")).alias("mean_dwell")))
 
 
 def dwell_tags(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return (dwell_times(views)
-            .withColumn("tag_id", match_bounds(F.col("mean_dwell"), rules))
-            .filter(F.col("tag_id").isNotNull()))
+    """``(user_id, mean_dwell, tag_id)``; means between two bands have no tag."""
+    return dwell_times(views).withColumn("tag_id", match_bounds(F.col("mean_dwell"), rules))
 
 
-def last_visit_tags(views: DataFrame, as_of: dt.date, rules: Sequence[Rule]) -> DataFrame:
+def last_visit_tag(as_of: dt.date, rules: Sequence[Rule]) -> ViewTag:
     """Within N days of the last view; the smallest matching N wins."""
-    last = views.groupBy("user_id").agg(F.max("ts").alias("last"))
-    days = F.datediff(F.lit(as_of), view_day(F.col("last")))
-    return (last.select("user_id", match_tightest_span(days, rules).alias("tag_id"))
-            .filter(F.col("tag_id").isNotNull()))
+    days = F.datediff(F.lit(as_of), view_day(F.col("last_view")))
+    return ViewTag({"last_view": F.max("ts")}, F.array(match_tightest_span(days, rules)))
 
 
-def recent_sessions(views: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    """``(user_id, visits)``: distinct sessions in ``[as_of - days, as_of)``."""
+def is_recent(as_of: dt.date, days: int = 30) -> Column:
+    """Views in ``[as_of - days, as_of)``."""
     # Texts, since a Python datetime is read in the time zone of the machine.
     start, end = (f"{day} 00:00:00" for day in (as_of - dt.timedelta(days=days), as_of))
-    recent = views.filter((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
-    return recent.groupBy("user_id").agg(F.count_distinct("site_global_session").alias("visits"))
+    return (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+
+
+def recent_visits(as_of: dt.date) -> ViewTag:
+    """Number of recent sessions, as ``visits``; :func:`visit_frequency` turns it into tags."""
+    return ViewTag({"visits": F.count_distinct(F.when(is_recent(as_of), F.col("site_global_session")))}, F.array())
 
 
-def visit_frequency(members: DataFrame, views: DataFrame, as_of: dt.date,
-                    rules: Sequence[Rule], days: int = 30) -> DataFrame:
+def visit_frequency(members: DataFrame, stats: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every member with their recent visit count (0 included) and its band."""
-    ids = members.select(F.col("id").alias("user_id"))
-    visits = recent_sessions(views, as_of, days)
-    out = ids.join(visits, "user_id", "left").select(
+    out = members.select(F.col("id").alias("user_id")).join(stats.select("user_id", "visits"), "user_id", "left").select(
         "user_id", F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits"))
     return out.withColumn("tag_id", match_bounds(F.col("visits"), rules))
 
 
-def pages_seen_tags(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def pages_seen_tag(rules: Sequence[Rule]) -> ViewTag:
     """Multi-valued: every page kind (URL fragment) a member has viewed."""
     url = F.lower(F.col("loc_url"))
-    flags = [F.max(F.when(url.contains(F.lit(r.text.lower())), F.lit(1)).otherwise(F.lit(0)))
-             .alias(f"r{i}") for i, r in enumerate(rules)]
-    if not flags:
-        return views.sparkSession.createDataFrame([], "user_id bigint, tag_id bigint")
-    seen = views.groupBy("user_id").agg(*flags)
-    held = F.array(*[F.when(F.col(f"r{i}") == 1, F.lit(r.tag_id).cast("bigint"))
-                     for i, r in enumerate(rules)])
-    return (seen.select("user_id", F.explode(held).alias("tag_id"))
-            .filter(F.col("tag_id").isNotNull()))
+    return ViewTag({f"page_{i}": F.bool_or(url.contains(F.lit(r.text.lower()))) for i, r in enumerate(rules)},
+                   F.array(F.lit(None).cast("bigint"), *[F.when(F.col(f"page_{i}"), F.lit(r.tag_id).cast("bigint"))
+                                                         for i, r in enumerate(rules)]))

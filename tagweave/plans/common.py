@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagweave.operators.profile import BASIC_TAG, merge_profile, to_list_profile
 from tagweave.operators.rules import Rule, load_rules
+from tagweave.plans.profile_store import publish
 from tagweave.session import configure, new_output_path
 from tagweave.sources.tables import Tables
 
@@ -38,41 +37,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def with_as_of(assignments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Long assignment rows ``(user_id, tag_type, parent_id, tag_id, as_of)``."""
-    return assignments.select(F.col("user_id").cast("bigint"),
-                              F.lit(BASIC_TAG).alias("tag_type"),
-                              F.col("parent_id").cast("bigint"),
-                              F.col("tag_id").cast("bigint"),
-                              F.lit(as_of).alias("as_of"))
-
-
-def publish(tables: Tables, assignments: DataFrame, parents: Iterable[int],
-            as_of: dt.date, name: str) -> tuple[str, str]:
-    """Write the assignment snapshot and the merged list profile.
-
-    The assignments are written once, partitioned by ``parent_id``, and the
-    profile merge reads them back, so the tag computation runs only once.
-    Both are new paths: the profile being read is never overwritten.
-    Returns the two snapshot paths.
-    """
-    spark = tables.spark
-    parents = sorted({int(p) for p in parents})
-    snap = new_output_path(spark, "assignments", name)
-    with_as_of(assignments, as_of).write.partitionBy("parent_id").parquet(snap)
-    written = spark.read.parquet(snap)
-    profile = merge_profile(tables.profiles(), written, tables.catalog(), parents)
-    profile_path = new_output_path(spark, "profiles", name)
-    to_list_profile(profile).write.parquet(profile_path)
-    return snap, profile_path
-
-
-def published_tags(spark: SparkSession, snapshot: str, *columns: str) -> DataFrame:
-    return spark.read.parquet(snapshot).select(*(columns or ("user_id", "tag_id")))
-
-
-def tag_and_publish(tables: Tables, tags: DataFrame, parent: int, as_of: dt.date,
-                    name: str) -> DataFrame:
-    """Publish a single tag's ``(user_id, tag_id)`` rows; return them from the snapshot."""
-    snap, _ = publish(tables, tags.withColumn("parent_id", F.lit(parent)), [parent], as_of, name)
-    return published_tags(tables.spark, snap)
+def tag_and_publish(tables: Tables, tags: DataFrame, parent: int, as_of: dt.date) -> DataFrame:
+    """Publish a single tag's ``(user_id, tag_id)`` rows; return them as written."""
+    return publish(tables, tags.withColumn("parent_id", F.lit(parent)), [parent], as_of).select("user_id", "tag_id")

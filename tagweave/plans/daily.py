@@ -3,9 +3,9 @@
 The run resolves scheduled tags from the catalog and the job registry,
 validates their rules, and computes all tags of a source table from one
 read of it: member attributes in one projection, order statistics in one
-two-step aggregation, web tags from one shared de-duplicated view of the
-logs.  The union is written once as the day's assignment snapshot
-(partitioned by ``parent_id``) and merged into the list profile.
+two-step aggregation, web tags from one aggregation of the page views.
+The union is written once as the day's assignment snapshot (partitioned by
+``parent_id``), which makes it part of the current profile.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagweave.operators import orders as O
 from tagweave.operators import web as W
 from tagweave.operators.member_tags import MEMBER_ATTRIBUTES, attribute_tags
-from tagweave.operators.rules import CatalogError, validate_rules
-from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, publish, rules_of
+from tagweave.operators.rules import CatalogError, Rule, validate_rules
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of
+from tagweave.plans.profile_store import publish
 from tagweave.sources.logs import member_views
 from tagweave.sources.tables import Tables
 
@@ -80,27 +81,7 @@ def daily_assignments(tables: Tables, as_of: dt.date, tags: dict[int, str] | Non
 
     web = {m: p for p, m in tags.items() if m in WEB_MODELS}
     if web:
-        views = materialize(member_views(tables.logs()), "member_views")
-        if "last_visit" in web:
-            p = web["last_visit"]
-            parts.append(_with_parent(W.last_visit_tags(views, as_of, rules[p]), p))
-        if "visit_hours" in web:
-            p = web["visit_hours"]
-            parts.append(_with_parent(W.visit_hour_tags(views, rules[p]), p))
-        if "device" in web:
-            p = web["device"]
-            parts.append(_with_parent(W.device_tags(views, rules[p]), p))
-        if "page_dwell" in web:
-            p = web["page_dwell"]
-            parts.append(_with_parent(W.dwell_tags(views, rules[p]), p))
-        if "visit_frequency" in web:
-            p = web["visit_frequency"]
-            parts.append(_with_parent(
-                W.visit_frequency(members, views, as_of, rules[p])
-                .filter(F.col("tag_id").isNotNull()), p))
-        if "pages_seen" in web:
-            p = web["pages_seen"]
-            parts.append(_with_parent(W.pages_seen_tags(views, rules[p]), p))
+        parts += web_tags(tables, as_of, web, rules, members)
 
     out = parts[0]
     for part in parts[1:]:
@@ -108,6 +89,30 @@ def daily_assignments(tables: Tables, as_of: dt.date, tags: dict[int, str] | Non
     return out
 
 
+def web_tags(tables: Tables, as_of: dt.date, web: dict[str, int], rules: dict[int, list[Rule]],
+             members: DataFrame) -> list[DataFrame]:
+    """Tags from page views; all but the dwell time come from one row of statistics per member."""
+    views = member_views(tables.logs())
+    parts = []
+    if "page_dwell" in web:
+        views = materialize(views, "member_views")
+        p = web["page_dwell"]
+        parts.append(_with_parent(W.dwell_tags(views, rules[p]).filter(F.col("tag_id").isNotNull()), p))
+    kinds = {"last_visit": lambda r: W.last_visit_tag(as_of, r), "visit_hours": W.visit_hour_tag,
+             "device": W.device_tag, "pages_seen": W.pages_seen_tag,
+             "visit_frequency": lambda r: W.recent_visits(as_of)}
+    tags = {m: kinds[m](rules[p]) for m, p in web.items() if m in kinds}
+    if not tags:
+        return parts
+    stats = materialize(W.view_stats(views, tags.values()), "view_stats")
+    for model, tag in tags.items():
+        p = web[model]
+        found = (W.visit_frequency(members, stats, rules[p]).filter(F.col("tag_id").isNotNull())
+                 if model == "visit_frequency" else W.earned(stats, tag))
+        parts.append(_with_parent(found, p))
+    return parts
+
+
 def _with_parent(tags: DataFrame, parent: int) -> DataFrame:
     return tags.select("user_id", F.lit(parent).cast("bigint").alias("parent_id"), "tag_id")
 
@@ -118,8 +123,7 @@ def daily_tag_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     tags = scheduled_tags(t)
     members = t.members().select(*member_columns(tags)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snap, _ = publish(t, daily_assignments(t, as_of, tags, members), tags, as_of, "daily")
+        written = publish(t, daily_assignments(t, as_of, tags, members), tags, as_of)
     finally:
         members.unpersist()
-    return spark.read.parquet(snap).select(
-        "user_id", "tag_type", F.col("parent_id").cast("bigint"), "tag_id", "as_of")
+    return written.select("user_id", "tag_type", "parent_id", "tag_id", "as_of")

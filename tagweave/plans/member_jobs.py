@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.operators.member_tags import (AGE_PREFIX, MEMBER_ATTRIBUTES, attribute_tags,
@@ -17,48 +19,49 @@ CODED_TAGS = {GENDER: "gender", OCCUPATION: "occupation", MARRIAGE: "marital_sta
 RANGED_TAGS = {HEIGHT: "height", HOUSE_VALUE: "house_value"}
 
 
-def _attribute_job(spark: SparkSession, data_dir: str, parent: int, model: str) -> DataFrame:
+def _attribute_job(spark: SparkSession, data_dir: str, parent: int, model: str,
+                   as_of: dt.date) -> DataFrame:
     t = open_tables(spark, data_dir)
     spec = MEMBER_ATTRIBUTES[model]
     rules = rules_of(t, parent)
     validate_rules(rules, {parent: set(spec.kinds)})
     tags = single_attribute_tag(t.members(), spec, rules[parent])
-    return tag_and_publish(t, tags, parent, DEFAULT_AS_OF, model)
+    return tag_and_publish(t, tags, parent, as_of)
 
 
-def tag_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_gender(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Gender code to the catalog's gender values; written into the profile."""
-    return _attribute_job(spark, data_dir, GENDER, "gender")
+    return _attribute_job(spark, data_dir, GENDER, "gender", as_of)
 
 
-def tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Occupation code to the catalog's occupation values."""
-    return _attribute_job(spark, data_dir, OCCUPATION, "occupation")
+    return _attribute_job(spark, data_dir, OCCUPATION, "occupation", as_of)
 
 
-def tag_marriage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_marriage(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Marital status code to the catalog's values."""
-    return _attribute_job(spark, data_dir, MARRIAGE, "marital_status")
+    return _attribute_job(spark, data_dir, MARRIAGE, "marital_status", as_of)
 
 
-def tag_political(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_political(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Political status code to the catalog's values."""
-    return _attribute_job(spark, data_dir, POLITICAL, "political_status")
+    return _attribute_job(spark, data_dir, POLITICAL, "political_status", as_of)
 
 
-def tag_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_nationality(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Nationality text, matched exactly, to the catalog's values."""
-    return _attribute_job(spark, data_dir, NATIONALITY, "nationality")
+    return _attribute_job(spark, data_dir, NATIONALITY, "nationality", as_of)
 
 
-def tag_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_age_range(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Birthday (as a yyyyMMdd number) to the catalog's birth-decade ranges."""
-    return _attribute_job(spark, data_dir, AGE_RANGE, "age_range")
+    return _attribute_job(spark, data_dir, AGE_RANGE, "age_range", as_of)
 
 
-def tag_zodiac(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_zodiac(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Month and day of birth to star signs; one range wraps the new year."""
-    return _attribute_job(spark, data_dir, STAR_SIGN, "star_sign")
+    return _attribute_job(spark, data_dir, STAR_SIGN, "star_sign", as_of)
 
 
 def tag_age_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

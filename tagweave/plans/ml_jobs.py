@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
@@ -16,7 +19,7 @@ from tagweave.operators import ml as M
 from tagweave.operators import orders as O
 from tagweave.operators import scores as S
 from tagweave.operators import web as W
-from tagweave.plans.common import DEFAULT_AS_OF, open_tables, publish, published_tags, rules_of
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of, tag_and_publish
 from tagweave.session import new_output_path, shared_dir
 from tagweave.sources.logs import member_views
 
@@ -57,70 +60,86 @@ def fit_or_load(estimator, features: DataFrame, path: str, loader):
 
 # --- value tiers ---------------------------------------------------------------
 
-def rfm_features(t) -> DataFrame:
-    scores = S.rfm_scores(O.rfm_metrics(t.orders(), DEFAULT_AS_OF))
-    return M.assemble(scores, ["r_score", "f_score", "m_score"])
+def rfm_scores_of(t, as_of: dt.date) -> DataFrame:
+    return S.rfm_scores(O.rfm_metrics(t.orders(), as_of))
 
 
-def rfe_features(t) -> DataFrame:
-    scores = S.rfe_scores(W.rfe_metrics(member_views(t.logs()), DEFAULT_AS_OF))
-    return M.assemble(scores, ["r_score", "f_score", "e_score"])
+def rfe_scores_of(t, as_of: dt.date) -> DataFrame:
+    return S.rfe_scores(W.rfe_metrics(member_views(t.logs()), as_of))
 
 
-def psm_features(t) -> DataFrame:
-    return M.assemble(O.psm_score(t.orders()), ["psm"])
+def psm_scores_of(t, as_of: dt.date) -> DataFrame:
+    return O.psm_score(t.orders())
 
 
-FEATURES = {CUSTOMER_VALUE: rfm_features, ACTIVITY: rfe_features, PROMOTION: psm_features}
-MODEL_NAMES = {CUSTOMER_VALUE: "customer_value", ACTIVITY: "activity",
-               PROMOTION: "promotion_sensitivity"}
+class ValueModel(NamedTuple):
+    name: str
+    scores: Callable[..., DataFrame]
+    columns: tuple[str, ...]
 
 
-def segment(spark: SparkSession, data_dir: str, parent: int, publish_tags: bool = True):
-    """Cluster a value model's features with k = number of the tag's rules.
+VALUE_MODELS = {
+    CUSTOMER_VALUE: ValueModel("customer_value", rfm_scores_of, ("r_score", "f_score", "m_score")),
+    ACTIVITY: ValueModel("activity", rfe_scores_of, ("r_score", "f_score", "e_score")),
+    PROMOTION: ValueModel("promotion_sensitivity", psm_scores_of, ("psm",)),
+}
+
+
+def weighted_points(scores: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct combination of scores once, with its number of members as ``weight``.
+
+    Scores take few values, so models are fitted on a few points, not on all members.
+    """
+    return M.assemble(scores.groupBy(*columns).agg(F.count("*").cast("double").alias("weight")), columns)
+
+
+def segment(spark: SparkSession, data_dir: str, parent: int, publish_tags: bool = True,
+            as_of: dt.date = DEFAULT_AS_OF):
+    """Cluster a value model's scores with k = number of the tag's rules.
 
     The fitted model is saved per tag, as-of date and input, and reused by
     later runs; clusters are ranked by centre sum and mapped to the rules.
     """
     t = open_tables(spark, data_dir)
     rules = rules_of(t, parent)[parent]
-    features = FEATURES[parent](t)
-    path = model_path(spark, MODEL_NAMES[parent], DEFAULT_AS_OF, t.data_dir)
-    model = fit_or_load(M.kmeans(len(rules)), features, path, KMeansModel)
+    value = VALUE_MODELS[parent]
+    scores = materialize(value.scores(t, as_of), value.name)
+    features = M.assemble(scores, value.columns)
+    path = model_path(spark, value.name, as_of, t.data_dir)
+    model = fit_or_load(M.kmeans(len(rules)).setWeightCol("weight"),
+                        weighted_points(scores, value.columns), path, KMeansModel)
     out = M.tiers(features, model, rules)
     if publish_tags:
-        snap, _ = publish(t, out.withColumn("parent_id", F.lit(parent)), [parent],
-                          DEFAULT_AS_OF, MODEL_NAMES[parent])
-        out = (spark.read.parquet(snap).select("user_id", "tag_id")
+        out = (tag_and_publish(t, out, parent, as_of)
                .join(M.rank_centres(model, rules, spark).select("tag_id", "rank"), "tag_id")
                .select("user_id", "tag_id", "rank"))
     return out, model, features, rules
 
 
-def tag_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_customer_value(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Seven value tiers from k-means over RFM scores."""
-    return segment(spark, data_dir, CUSTOMER_VALUE)[0]
+    return segment(spark, data_dir, CUSTOMER_VALUE, as_of=as_of)[0]
 
 
-def tag_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_activity(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Active / declining / dormant / lost from k-means over web RFE scores."""
-    return segment(spark, data_dir, ACTIVITY)[0]
+    return segment(spark, data_dir, ACTIVITY, as_of=as_of)[0]
 
 
-def tag_promo_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_promo_sensitivity(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Five promotion-sensitivity levels from one-dimensional k-means over PSM."""
-    return segment(spark, data_dir, PROMOTION)[0]
+    return segment(spark, data_dir, PROMOTION, as_of=as_of)[0]
 
 
-def join_cluster_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_cluster_rank(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer-value clusters ranked by centre sum and mapped to the tier rules."""
-    _, model, _, rules = segment(spark, data_dir, CUSTOMER_VALUE, publish_tags=False)
+    _, model, _, rules = segment(spark, data_dir, CUSTOMER_VALUE, publish_tags=False, as_of=as_of)
     return M.rank_centres(model, rules, spark)
 
 
-def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Least and greatest total RFM score in each customer-value cluster."""
-    _, model, features, rules = segment(spark, data_dir, CUSTOMER_VALUE, publish_tags=False)
+    _, model, features, rules = segment(spark, data_dir, CUSTOMER_VALUE, publish_tags=False, as_of=as_of)
     ranked = M.rank_centres(model, rules, spark)
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return (model.transform(features).groupBy(F.col("cluster").cast("int").alias("cluster"))
@@ -130,34 +149,34 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("cluster", "rank", "tag_id", "members", "min_score", "max_score"))
 
 
-def ml_fit_or_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_fit_or_load(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Predict customer-value clusters with the day's saved model (fitted if absent)."""
     t = open_tables(spark, data_dir)
-    features = rfm_features(t)
-    path = model_path(spark, "customer_value_rfm", DEFAULT_AS_OF, t.data_dir)
+    features = M.assemble(rfm_scores_of(t, as_of), VALUE_MODELS[CUSTOMER_VALUE].columns)
+    path = model_path(spark, "customer_value_rfm", as_of, t.data_dir)
     model = fit_or_load(M.kmeans(7), features, path, KMeansModel)
     return model.transform(features).select("user_id", F.col("cluster").cast("int"))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return S.rfm_scores(O.rfm_metrics(t.orders(), DEFAULT_AS_OF))
+    return rfm_scores_of(t, as_of)
 
 
-def rfe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfe_scores(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return S.rfe_scores(W.rfe_metrics(member_views(t.logs()), DEFAULT_AS_OF))
+    return rfe_scores_of(t, as_of)
 
 
-def rfe_total_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfe_total_score(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return S.six_point_total(W.daily_visits(member_views(t.logs())), DEFAULT_AS_OF)
+    return S.six_point_total(W.daily_visits(member_views(t.logs())), as_of)
 
 
-def ml_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_minmax_scale(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """RFM metrics scaled to [0, 1] per feature."""
     t = open_tables(spark, data_dir)
-    return M.minmax_scaled(O.rfm_metrics(t.orders(), DEFAULT_AS_OF), ["r", "f", "m"], "user_id")
+    return M.minmax_scaled(O.rfm_metrics(t.orders(), as_of), ["r", "f", "m"], "user_id")
 
 
 # --- embeddings ------------------------------------------------------------------
@@ -330,7 +349,7 @@ GENDER_FEATURES = ("colour", "ptype")
 ACCURACY_GATE = 0.8
 
 
-def tag_shopping_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_shopping_gender(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Learn the weak label with a tree, score every line, vote per member.
 
     Tags are published only when train and test accuracy both exceed 0.8.
@@ -356,9 +375,7 @@ def tag_shopping_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = L.share_vote(scored.withColumn("p", F.col("prediction").cast("int")), "p", rules)
     tags = votes.filter(F.col("tag_id").isNotNull()).select("user_id", "tag_id")
     if acc.get("train", 0) > ACCURACY_GATE and acc.get("test", 0) > ACCURACY_GATE:
-        snap, _ = publish(t, tags.withColumn("parent_id", F.lit(SHOPPING_GENDER)),
-                          [SHOPPING_GENDER], DEFAULT_AS_OF, "shopping_gender")
-        tags = published_tags(spark, snap)
+        tags = tag_and_publish(t, tags, SHOPPING_GENDER, as_of)
     else:
         log.warning("shopping gender tags not written: accuracy gate not met")
     return tags

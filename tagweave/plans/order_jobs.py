@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import lines as L
@@ -15,20 +17,20 @@ AVERAGE_ORDER, LARGEST_ORDER, RETURN_RATE, DISCOUNT_DEPTH = 23, 24, 25, 26
 SHOPPING_GENDER = 28
 
 
-def tag_buy_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_buy_cycle(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Days since the last bought order, in the catalog's recency bands."""
     t = open_tables(spark, data_dir)
     rules = rules_of(t, PURCHASE_CYCLE)
     validate_rules(rules, {PURCHASE_CYCLE: O.ORDER_MODEL_KINDS["purchase_cycle"]})
-    tags = O.buy_cycle_tags(t.orders(), DEFAULT_AS_OF, rules[PURCHASE_CYCLE])
-    return tag_and_publish(t, tags, PURCHASE_CYCLE, DEFAULT_AS_OF, "purchase_cycle")
+    tags = O.buy_cycle_tags(t.orders(), as_of, rules[PURCHASE_CYCLE])
+    return tag_and_publish(t, tags, PURCHASE_CYCLE, as_of)
 
 
-def buy_cycle_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_cycle_band_counts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Members per purchase-recency band, by band name, empty bands included."""
     t = open_tables(spark, data_dir)
     rules = rules_of(t, PURCHASE_CYCLE)[PURCHASE_CYCLE]
-    tags = O.buy_cycle_tags(t.orders(), DEFAULT_AS_OF, rules)
+    tags = O.buy_cycle_tags(t.orders(), as_of, rules)
     counts = tags.groupBy("tag_id").agg(F.count("*").alias("members"))
     bands = (t.catalog().filter((F.col("pid") == PURCHASE_CYCLE) & (F.col("level") == 5)
                                 & (F.col("state") != -1))
@@ -38,20 +40,20 @@ def buy_cycle_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("members"), F.lit(0)).cast("bigint").alias("members")))
 
 
-def tag_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_payment_mode(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Most used payment code, matched to the catalog after the winner is chosen."""
     t = open_tables(spark, data_dir)
     rules = rules_of(t, PAYMENT_METHOD)[PAYMENT_METHOD]
     tags = O.payment_mode_tags(t.orders(), rules)
-    return tag_and_publish(t, tags, PAYMENT_METHOD, DEFAULT_AS_OF, "payment_method")
+    return tag_and_publish(t, tags, PAYMENT_METHOD, as_of)
 
 
-def tag_payment_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_payment_latest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Payment code of the most recently paid order."""
     t = open_tables(spark, data_dir)
     rules = rules_of(t, LATEST_PAYMENT)[LATEST_PAYMENT]
     tags = O.payment_latest_tags(t.orders(), rules)
-    return tag_and_publish(t, tags, LATEST_PAYMENT, DEFAULT_AS_OF, "latest_payment")
+    return tag_and_publish(t, tags, LATEST_PAYMENT, as_of)
 
 
 def payment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +100,10 @@ def join_lines_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.join_lines_orders(t.lines(), t.orders())
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Purchase recency, frequency and money per member."""
     t = open_tables(spark, data_dir)
-    return O.rfm_metrics(t.orders(), DEFAULT_AS_OF)
+    return O.rfm_metrics(t.orders(), as_of)
 
 
 def psm_score(spark: SparkSession, data_dir: str) -> DataFrame:

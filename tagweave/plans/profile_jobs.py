@@ -1,7 +1,13 @@
-"""Profile and audience jobs over the stored list profile."""
+"""Profile and audience jobs over the list profile.
+
+They read the profiles stored in ``user_tags``; with ``published=True`` also the tags that
+jobs have published since.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import audience as A
@@ -9,7 +15,9 @@ from tagweave.operators import profile as P
 from tagweave.operators.member_tags import MEMBER_ATTRIBUTES, single_attribute_tag
 from tagweave.operators.orders import buy_cycle_tags
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of
+from tagweave.plans.profile_store import current_profile
 from tagweave.session import new_output_path
+from tagweave.sources.tables import Tables
 
 # Audience parameters of the standard reports: payment-method tag and the
 # 'mainland' nationality value; and the female + married audience.
@@ -19,22 +27,26 @@ GENDER, PURCHASE_CYCLE = 10, 20
 EXPORT_ROWS_PER_FILE = 65_535
 
 
-def profile_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles(t: Tables, published: bool) -> DataFrame:
+    return current_profile(t) if published else t.profiles()
+
+
+def profile_index(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Tag-to-user index of the list profile."""
-    return P.profile_index(open_tables(spark, data_dir).profiles())
+    return P.profile_index(profiles(open_tables(spark, data_dir), published))
 
 
-def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_json(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """List profiles as JSON records."""
-    return P.profile_json(open_tables(spark, data_dir).profiles())
+    return P.profile_json(profiles(open_tables(spark, data_dir), published))
 
 
-def profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_merge(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Merge fresh gender and purchase-cycle tags into the list profile snapshot."""
     t = open_tables(spark, data_dir)
     rules = rules_of(t, GENDER, PURCHASE_CYCLE)
     fresh = (single_attribute_tag(t.members(), MEMBER_ATTRIBUTES["gender"], rules[GENDER])
-             .unionByName(buy_cycle_tags(t.orders(), DEFAULT_AS_OF, rules[PURCHASE_CYCLE])))
+             .unionByName(buy_cycle_tags(t.orders(), as_of, rules[PURCHASE_CYCLE])))
     merged = P.merge_profile(t.profiles(), fresh, t.catalog(), [GENDER, PURCHASE_CYCLE])
     path = new_output_path(spark, "profiles", "merged")
     merged.write.parquet(path)
@@ -50,57 +62,57 @@ def wide_columns(t) -> list[int]:
     return [r["id"] for r in parents]
 
 
-def profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_wide(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """One row per user, one ``t_<tag>`` column of value ids per level-4 tag."""
     t = open_tables(spark, data_dir)
-    return P.wide_profile(t.profiles(), t.catalog(), wide_columns(t))
+    return P.wide_profile(profiles(t, published), t.catalog(), wide_columns(t))
 
 
-def user_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_portrait(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Each user's tag values grouped under their level-4 tag, with names."""
     t = open_tables(spark, data_dir)
-    return P.user_portrait(t.profiles(), t.catalog())
+    return P.user_portrait(profiles(t, published), t.catalog())
 
 
-def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_counts(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Holders per tag value and their share of profiled users."""
     t = open_tables(spark, data_dir)
-    return A.coverage_counts(t.profiles(), t.catalog())
+    return A.coverage_counts(profiles(t, published), t.catalog())
 
 
-def audience_any(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_any(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users holding any value under the payment-method tag or 'mainland'."""
     t = open_tables(spark, data_dir)
-    return A.audience_any(t.profiles(), t.catalog(), AUDIENCE_NODES)
+    return A.audience_any(profiles(t, published), t.catalog(), AUDIENCE_NODES)
 
 
-def audience_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_all(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users holding both 'female' and 'married'."""
-    return A.audience_all(open_tables(spark, data_dir).profiles(), ALL_OF_TAGS)
+    return A.audience_all(profiles(open_tables(spark, data_dir), published), ALL_OF_TAGS)
 
 
-def audience_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_composite(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users satisfying each active composite tag."""
     t = open_tables(spark, data_dir)
-    return A.audience_composite(t.profiles(), t.read("merge_tags"), t.read("merge_members"))
+    return A.audience_composite(profiles(t, published), t.read("merge_tags"), t.read("merge_members"))
 
 
-def audience_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_page(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Page 3 (15 per page) of the standard audience in user order."""
     t = open_tables(spark, data_dir)
-    return A.audience_page(A.audience_any(t.profiles(), t.catalog(), AUDIENCE_NODES), 3, 15)
+    return A.audience_page(A.audience_any(profiles(t, published), t.catalog(), AUDIENCE_NODES), 3, 15)
 
 
-def audience_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_sample(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """First five holders of each tag value, masked."""
     t = open_tables(spark, data_dir)
-    return A.audience_sample(t.profiles(), t.catalog(), t.members(), 5)
+    return A.audience_sample(profiles(t, published), t.catalog(), t.members(), 5)
 
 
-def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_export(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Export the standard audience's contacts as CSV parts of at most 65,535 rows."""
     t = open_tables(spark, data_dir)
-    users = A.audience_any(t.profiles(), t.catalog(), AUDIENCE_NODES)
+    users = A.audience_any(profiles(t, published), t.catalog(), AUDIENCE_NODES)
     out = (users.join(t.members().select(F.col("id").alias("user_id"),
                                          F.col("username").alias("name"), "mobile", "email"),
                       "user_id")

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import web as W
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of
-from tagweave.sources.logs import member_views, with_types
+from tagweave.sources.logs import member_views, usable_views, with_types
 
 # Catalog tags of the web models.
 LAST_VISIT, VISIT_HOURS, DEVICE, PAGE_DWELL, VISIT_FREQUENCY, PAGES_SEEN = 30, 31, 32, 33, 34, 35
 
 
-def tag_last_login(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_tags(views: DataFrame, tag: W.ViewTag) -> DataFrame:
+    return W.earned(W.view_stats(views, [tag]), tag)
+
+
+def tag_last_login(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Within 1, 7, 14 or 30 days of the last visit; the tightest band wins."""
     t = open_tables(spark, data_dir)
-    return W.last_visit_tags(member_views(t.logs()), DEFAULT_AS_OF,
-                             rules_of(t, LAST_VISIT)[LAST_VISIT])
+    return view_tags(usable_views(t.logs()), W.last_visit_tag(as_of, rules_of(t, LAST_VISIT)[LAST_VISIT]))
 
 
 def tag_visit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usual time-of-day band of a member's visits."""
     t = open_tables(spark, data_dir)
-    return W.visit_hour_tags(member_views(t.logs()), rules_of(t, VISIT_HOURS)[VISIT_HOURS])
+    return view_tags(member_views(t.logs()), W.visit_hour_tag(rules_of(t, VISIT_HOURS)[VISIT_HOURS]))
 
 
 def tag_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usual operating system from the browser user agent."""
     t = open_tables(spark, data_dir)
-    return W.device_tags(member_views(t.logs()), rules_of(t, DEVICE)[DEVICE])
+    return view_tags(member_views(t.logs()), W.device_tag(rules_of(t, DEVICE)[DEVICE]))
 
 
 def tag_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,32 +42,32 @@ def tag_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.dwell_tags(member_views(t.logs()), rules_of(t, PAGE_DWELL)[PAGE_DWELL])
 
 
-def tag_event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_event_frequency(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Visits in the last 30 days for every member, 'never' included."""
     t = open_tables(spark, data_dir)
-    return W.visit_frequency(t.members(), member_views(t.logs()), DEFAULT_AS_OF,
-                             rules_of(t, VISIT_FREQUENCY)[VISIT_FREQUENCY])
+    recent = usable_views(t.logs()).filter(W.is_recent(as_of))
+    stats = W.view_stats(recent, [W.recent_visits(as_of)])
+    return W.visit_frequency(t.members(), stats, rules_of(t, VISIT_FREQUENCY)[VISIT_FREQUENCY])
 
 
 def tag_items_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of page (product, cart, order, search, coupon) a member viewed."""
     t = open_tables(spark, data_dir)
-    return W.pages_seen_tags(member_views(t.logs()), rules_of(t, PAGES_SEEN)[PAGES_SEEN])
+    return view_tags(usable_views(t.logs()), W.pages_seen_tag(rules_of(t, PAGES_SEEN)[PAGES_SEEN]))
 
 
-def rfe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfe_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Web recency, frequency and engagement per member."""
     t = open_tables(spark, data_dir)
-    return W.rfe_metrics(member_views(t.logs()), DEFAULT_AS_OF)
+    return W.rfe_metrics(member_views(t.logs()), as_of)
 
 
 def daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visiting members per day, estimated with HyperLogLog++ (rsd 1%)."""
     t = open_tables(spark, data_dir)
     member = F.trim(F.col("global_user_id"))
-    v = (with_types(t.logs(), ("id", "global_user_id", "log_time"))
-         .filter(F.col("ts").isNotNull() & member.isNotNull() & (member != ""))
-         .dropDuplicates(["id"]))
+    v = (with_types(t.logs(), ("global_user_id", "log_time"))
+         .filter(F.col("ts").isNotNull() & member.isNotNull() & (member != "")))
     return (v.groupBy(F.to_date("ts").alias("day"))
             .agg(F.approx_count_distinct(member, 0.01).cast("double").alias("visitors")))
 

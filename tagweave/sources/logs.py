@@ -28,12 +28,18 @@ def typed_views(logs: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
     return with_types(logs, columns).dropDuplicates(["id"])
 
 
+def usable_views(logs: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
+    """Views of identified members at a readable time, copies included.
+
+    Enough for maxima and distinct counts, which copies do not change.
+    """
+    return with_types(logs, columns).filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+
+
 def member_views(logs: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
     """Views of identified members at a readable time, one per log id.
 
     Copies are identical, so unreadable rows are dropped before the
     de-duplicating shuffle, which then moves only usable rows.
     """
-    usable = with_types(logs, columns).filter(F.col("user_id").isNotNull()
-                                              & F.col("ts").isNotNull())
-    return usable.dropDuplicates(["id"])
+    return usable_views(logs, columns).dropDuplicates(["id"])
