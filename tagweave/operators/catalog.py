@@ -2,7 +2,7 @@
 
 The catalog is a small, fixed tree (industry > sub-industry > category >
 tag > tag value, linked by ``pid``).  Every operator here stays a DataFrame
-so it can be broadcast-joined to assignment tables of any size.
+so Spark can broadcast it when it joins assignment tables of any size.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def catalog_rules(catalog: DataFrame) -> DataFrame:
     values = catalog.filter(F.col("level") == VALUE_LEVEL).alias("v")
     tags = catalog.filter(F.col("level") == TAG_LEVEL).select("id").alias("t")
     parsed = with_rule_bounds(
-        values.join(F.broadcast(tags), F.col("v.pid") == F.col("t.id"), "left_semi")
+        values.join(tags, F.col("v.pid") == F.col("t.id"), "left_semi")
         .select(F.col("id").alias("tag_id"), F.col("pid").alias("parent_id"), "ord", "rule", "state"))
     return parsed.select("tag_id", "parent_id", "ord", "rule", "b.kind", "b.lo", "b.hi",
                          "b.lo_closed", "b.hi_closed", "b.unit", "state")
@@ -63,7 +63,7 @@ def catalog_sources(catalog: DataFrame) -> DataFrame:
 def catalog_paths(catalog: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``(id, ancestors, path)``: ids and names from the root down to the parent.
 
-    Parent links are followed by a fixed number of broadcast self-joins; a
+    Parent links are followed by a fixed number of self-joins; a
     missing parent ends the walk, so such a node keeps what was found.
     """
     nodes = catalog.select("id", "name", "pid")
@@ -71,7 +71,7 @@ def catalog_paths(catalog: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     for i in range(max_depth):
         step = nodes.select(F.col("id").alias(f"a{i}"), F.col("name").alias(f"n{i}"),
                             F.col("pid").alias(f"p{i + 1}"))
-        walk = walk.join(F.broadcast(step), F.col(f"p{i}") == F.col(f"a{i}"), "left")
+        walk = walk.join(step, F.col(f"p{i}") == F.col(f"a{i}"), "left")
     over = F.coalesce(F.col(f"p{max_depth}"), F.lit(-1)) != -1
     walk = walk.withColumn("id", F.when(over, F.raise_error(F.lit(f"the catalog is deeper than {max_depth} levels")))
                            .otherwise(F.col("id")))
@@ -94,7 +94,7 @@ def catalog_leaves(catalog: DataFrame, node_ids: Iterable[int]) -> DataFrame:
     if not wanted:
         return catalog.sparkSession.createDataFrame([], "node_id bigint, leaf_id bigint")
     levels = catalog.select("id", "level")
-    leaves = (catalog_paths(catalog).join(F.broadcast(levels), "id")
+    leaves = (catalog_paths(catalog).join(levels, "id")
               .filter(F.col("level") == VALUE_LEVEL))
     return (leaves.select(F.explode(F.array_union(F.col("ancestors"),
                                                   F.array(F.col("id")))).alias("node_id"),
@@ -124,8 +124,8 @@ def catalog_details(catalog: DataFrame, registry: DataFrame) -> DataFrame:
                 .groupBy(F.col("pid").alias("tag_id")).agg(F.count("*").alias("children")))
     jobs = registry.select("tag_id", "model_name", "model_main",
                            F.substring_index(F.col("sche_time"), ",", 1).alias("frequency"))
-    return (tags.join(F.broadcast(jobs), "tag_id", "left")
-            .join(F.broadcast(children), "tag_id", "left")
+    return (tags.join(jobs, "tag_id", "left")
+            .join(children, "tag_id", "left")
             .select("tag_id", "name", "state", "model_name", "model_main", "frequency",
                     F.coalesce(F.col("children"), F.lit(0)).cast("bigint").alias("children")))
 
@@ -134,7 +134,7 @@ def composite_members(composites: DataFrame, members: DataFrame,
                       catalog: DataFrame) -> DataFrame:
     """Each composite tag with its member count and member names in order."""
     names = catalog.select(F.col("id").alias("basic_tag_id"), F.col("name").alias("tag_name"))
-    named = members.join(F.broadcast(names), "basic_tag_id", "left")
+    named = members.join(names, "basic_tag_id", "left")
     agg = named.groupBy(F.col("merge_tag_id").alias("composite_id")).agg(
         F.count("*").alias("members"),
         F.array_sort(F.collect_list(F.when(F.col("tag_name").isNotNull(),

@@ -52,7 +52,7 @@ def merge_profile(user_tags: DataFrame, assignments: DataFrame, catalog: DataFra
     parents = sorted({int(p) for p in replace_parents})
     replaced = (catalog.filter(F.col("pid").isin(parents))
                 .select(F.col("id").alias("tag_id"), F.lit(True).alias("replaced")))
-    held = (profile_pairs(user_tags).join(F.broadcast(replaced), "tag_id", "left")
+    held = (profile_pairs(user_tags).join(replaced, "tag_id", "left")
             .filter(F.col("replaced").isNull()).select("user_id", "tag_id"))
     fresh = assignments.select(F.col("user_id").cast("bigint"), F.col("tag_id").cast("bigint"))
     return (held.unionByName(fresh).filter(F.col("tag_id").isNotNull())
@@ -75,8 +75,8 @@ def wide_profile(user_tags: DataFrame, catalog: DataFrame, tag_parents: list[int
     parent = catalog.filter(F.col("level") == 5).select(
         F.col("id").alias("tag_id"), F.col("pid").alias("parent_id"))
     tags4 = catalog.filter(F.col("level") == 4).select(F.col("id").alias("parent_id"))
-    placed = (profile_pairs(user_tags).join(F.broadcast(parent), "tag_id")
-              .join(F.broadcast(tags4), "parent_id", "left_semi"))
+    placed = (profile_pairs(user_tags).join(parent, "tag_id")
+              .join(tags4, "parent_id", "left_semi"))
     wide = (placed.groupBy("user_id").pivot("parent_id", tag_parents)
             .agg(F.array_sort(F.collect_list("tag_id")).alias("ids")))
     joined = {p: F.when(F.size(F.col(str(p))) > 0,
@@ -104,8 +104,8 @@ def user_portrait(user_tags: DataFrame, catalog: DataFrame) -> DataFrame:
     values = catalog.select(F.col("id").alias("tag_id"), F.col("pid").alias("group_id"),
                             "ord", F.trim(F.col("name")).alias("tag_name"))
     groups = catalog.select(F.col("id").alias("group_id"), F.trim(F.col("name")).alias("group_name"))
-    held = (profile_pairs(user_tags).join(F.broadcast(values), "tag_id")
-            .join(F.broadcast(groups), "group_id", "left"))
+    held = (profile_pairs(user_tags).join(values, "tag_id")
+            .join(groups, "group_id", "left"))
     agg = held.groupBy("user_id", "group_id", "group_name").agg(
         F.array_sort(F.collect_list(F.struct("ord", "tag_id", "tag_name"))).alias("v"))
     return agg.select("user_id", "group_id", "group_name",

@@ -33,7 +33,7 @@ def latest_supplied(updates: DataFrame, key: str, order: str, columns: Sequence[
     aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("o"),
                                                         F.col(c).alias("v")))).alias(c)
             for c in columns]
-    latest = updates.dropDuplicates().groupBy(key).agg(*aggs)
+    latest = updates.groupBy(key).agg(*aggs)
     return latest.select(key, *[F.col(f"{c}.v").alias(c) for c in columns])
 
 
