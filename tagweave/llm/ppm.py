@@ -1,14 +1,17 @@
-"""Language-model scores by prediction by partial matching over a trained context trie.
-
-The longest context is a whole line, then a whole word, then up to four bytes within the
-word.  Text that a level has not seen pays for an escape to the next shorter one, and what
-the longer context could have predicted is excluded there.  Escapes are as likely as new
-symbols were in training: distinct symbols / (occurrences + distinct symbols).  A rare word
-has the probability of its own count and, in addition, that of its bytes after an escape.
-
-Counts cover all training texts.  The byte trie and frequent words are sent to every task;
-both are bounded, because at most ``1 / share`` items can hold a given share of a corpus.
-Lines and all other words are counted and looked up by shuffles that grow with the corpus.
+"""Language-model scores by prediction by partial matching over byte contexts.
+
+Each byte of a text, and the text's end, is predicted from up to four bytes before it,
+across the edges of words and lines.  A byte that a context has not seen pays for an escape
+to the next shorter one, and what the longer context could have predicted is excluded
+there.  Escapes are as likely as new symbols were in training: distinct symbols /
+(occurrences + distinct symbols).  Like the word counts, this looks at the words alone:
+white space between two words is one space, and letter case is folded for A-Z.
+
+The probability of a byte depends on itself and its context alone, on its *gram*.  So the
+texts are dealt into chunks, the grams of all training texts are counted by a shuffle, each
+distinct gram is scored once, and every chunk gets the scores of its own grams by a join.
+Word counts travel the same way.  No task holds more than a chunk or the grams that end
+alike, and no count is left out.
 """
 
 from __future__ import annotations
@@ -17,98 +20,97 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagweave.llm.langid import counted
-from tagweave.llm.textbatch import (LOWER, SLICE_BYTES, Flat, Words, gather, hash_spans, hash_words, slices, texts, words)
+from tagweave.llm.textbatch import LOWER, SPACE, Flat, Words, hash_words, slices, texts, words
 from tagweave.plans.common import materialize
 
 ORDER = 4
-WORD_SHARE = 2.0 ** -21
-NODE_SHARE = 2.0 ** -18
-WORD, LINE = 0, 1
-#: Trie nodes kept in a task before they are passed on.
-HELD = 2_000_000
-
-
-def line_keys(flat: Flat, spans: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line with a word: its row, first word and hash (of its words alone)."""
-    breaks = np.concatenate(([0], np.cumsum(flat.data == 10)))
-    owner = np.repeat(np.arange(flat.rows.num_rows), np.diff(spans.first))
-    line = breaks[spans.starts]
-    first = np.flatnonzero(np.concatenate(([True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])))) if len(line) else line
-    return owner[first], first, hash_spans(hashes, first) if len(first) else np.empty(0, np.uint64)
-
-
-def byte_nodes(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Context and symbol of each byte for each order, with the bytes that have such a context.
-
-    ``text`` holds words with a space before each and one at the end; a context begins at
-    the earliest with the space before the word.
-    """
-    data = np.frombuffer(text, np.uint8).astype(np.uint64)
-    place = np.arange(len(data))
-    inside = place[1:] - np.maximum.accumulate(np.where(data == 32, place, 0))[:-1] + 1  # bytes of the word so far
-    context = np.zeros(len(data) - 1, np.uint64)
-    for order in range(ORDER + 1):
-        if order:
-            context[order - 1:] |= data[:len(data) - order] << np.uint64(8 * (order - 1))
-        at = np.flatnonzero(inside >= order)
-        yield order, at, (np.uint64(order) << np.uint64(56)) | (context[at] << np.uint64(8)) | data[at + 1]
-
-
-def train_counts(docs: DataFrame) -> DataFrame:
-    """``(kind, key, n, word)`` of all words and lines of the texts; lines have no ``word``."""
-    names = ["kind", "key", "n", "word"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for flat in slices(batches, size=4 * SLICE_BYTES):
-            data = LOWER[flat.data]
-            spans = words(flat)
-            hashes = hash_words(data, spans.starts)
-            if len(hashes):
-                keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                raw = data.tobytes()
-                own = [raw[a:b] for a, b in zip(spans.starts[first].tolist(), spans.ends[first].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), WORD, np.int32)), pa.array(keys.view(np.int64)),
-                                                  pa.array(n), pa.array(own, pa.binary())], names)
-                keys, n = np.unique(line_keys(flat, spans, hashes)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), LINE, np.int32)), pa.array(keys.view(np.int64)),
-                                                  pa.array(n), pa.nulls(len(keys), pa.binary())], names)
-
-    return docs.mapInArrow(run, "kind int, key bigint, n bigint, word binary").groupBy("kind", "key").agg(
-        F.sum("n").alias("n"), F.first("word").alias("word"))
-
-
-def train_nodes(vocabulary: DataFrame) -> DataFrame:
-    """``(key, n)`` of all trie nodes.  Each distinct word counts once: the trie is asked
-    about rare words, and a frequent word is no better a model of them than another."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                text = b" " + b" ".join(batch.column("word").to_pylist()) + b" "
-                found = counted(np.concatenate([nodes for _, _, nodes in byte_nodes(text)]))
-                keys, n = counted(np.concatenate((keys, found[0])), np.concatenate((n, found[1])))
-            if len(keys) > HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-                keys, n = keys[:0], n[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    return vocabulary.select("word").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
-    """The words one after another, each after a space, with a space at the end."""
-    size = ends - starts + 1
-    out = data[np.minimum(gather(starts - 1, size), len(data) - 1)]
-    out[np.cumsum(size) - size] = 32
-    return out.tobytes() + b" "
+#: The end of a text, and what stands before its start; no UTF-8 text holds this byte.
+END = 255
+CHUNK_BYTES = 32 << 20
+FOLDED = np.where(SPACE, np.uint8(32), LOWER)
+WORD, GRAM, TEXT = 0, 1, 2
+
+
+def text_grams(flat: Flat, spans: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gram of each byte and end of the texts (context and symbol, the oldest byte
+    first), where each text's grams begin, and how many it has."""
+    rows = len(flat.offsets) - 1
+    keep = ~SPACE[flat.data]
+    inner = np.ones(len(spans.ends), bool)
+    inner[spans.first[1:][np.diff(spans.first) > 0] - 1] = False
+    keep[spans.ends[inner]] = True  # one space after each word but a text's last
+    offsets = np.concatenate(([0], np.cumsum(keep)))[flat.offsets]
+    sizes = np.diff(offsets)
+    framed = np.full(offsets[-1] + ORDER * (rows + 1), END, np.uint8)
+    framed[np.arange(offsets[-1]) + ORDER * np.repeat(np.arange(1, rows + 1), sizes)] = FOLDED[flat.data[keep]]
+    size = len(framed) - ORDER
+    grams = np.zeros(size, np.uint64)
+    for k in range(ORDER + 1):
+        grams <<= np.uint64(8)
+        grams |= framed[k:k + size]
+    symbol = np.ones(size, bool)
+    ends = offsets[1:] + ORDER * np.arange(rows)
+    for k in range(1, ORDER):  # the frame beyond a text's end is context only
+        symbol[(ends + k)[ends + k < size]] = False
+    return grams[symbol], offsets[:-1] + np.arange(rows), sizes + 1
+
+
+def tally(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each was learned, which may be never."""
+    known, n = np.unique(keys[learned], return_counts=True)
+    other = np.unique(keys[~learned])
+    return counted(np.concatenate((known, other)), np.concatenate((n, np.zeros(len(other), np.int64)))) if len(other) else (known, n)
+
+
+CHUNKS = "chunk bigint, kind int, id bigint, training boolean, text binary, key bigint, n bigint"
+
+
+def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with the number of their chunk, and each chunk's distinct words and grams."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
+    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORD: [], GRAM: []}
+    names = [f.split()[0] for f in CHUNKS.split(", ")]
+
+    def rows(kind: int, count: int, **columns: pa.Array) -> pa.RecordBatch:
+        columns |= {"chunk": pa.array(np.full(count, chunk)), "kind": pa.array(np.full(count, kind, np.int32))}
+        types = {"id": pa.int64(), "training": pa.bool_(), "text": pa.binary(), "key": pa.int64(), "n": pa.int64()}
+        return pa.RecordBatch.from_arrays([columns[k] if k in columns else pa.nulls(count, types[k]) for k in names], names)
+
+    def keys() -> Iterator[pa.RecordBatch]:
+        for kind, parts in found.items():
+            if parts:
+                own, n = counted(*(np.concatenate(x) for x in zip(*parts)))
+                yield rows(kind, len(own), key=pa.array(own.view(np.int64)), n=pa.array(n))
+                parts.clear()
+
+    for flat in slices(batches):
+        if size and size + len(flat.data) > CHUNK_BYTES:
+            yield from keys()
+            chunk, size = chunk + 1, 0
+        size += len(flat.data)
+        column = {k: flat.rows.column(k) for k in ("id", "training", "text")}
+        yield rows(TEXT, flat.rows.num_rows, **column | {"id": column["id"].cast(pa.int64())})
+        training = column["training"].fill_null(False).to_numpy(zero_copy_only=False)
+        spans = words(flat)
+        grams, _, sizes = text_grams(flat, spans)
+        found[GRAM].append(tally(grams, np.repeat(training, sizes)))
+        if len(spans.starts):
+            found[WORD].append(tally(hash_words(LOWER[flat.data], spans.starts), np.repeat(training, np.diff(spans.first))))
+    yield from keys()
+
+
+def shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    """Trie nodes: the grams with only ``order`` bytes of context, marked with the order."""
+    return (np.uint64(order) << np.uint64(56)) | (grams & np.uint64((1 << 8 * (order + 1)) - 1))
 
 
 class Trie:
-    """Byte contexts with their totals, prepared for lookups of many bytes at once."""
+    """Byte contexts with their totals, prepared for lookups of many grams at once."""
 
     def __init__(self, nodes: np.ndarray, n: np.ndarray):
         order = np.argsort(nodes)
@@ -119,8 +121,8 @@ class Trie:
         # What the next shorter context has counted for the symbols that this one knows.
         level = self.nodes >> np.uint64(56)
         keep = (np.uint64(1) << (np.uint64(8) * level)) - np.uint64(1)  # context and symbol without the oldest byte
-        shorter = ((level - np.uint64(1)) << np.uint64(56)) | (self.nodes & keep)
-        at, known = self._find(self.nodes, shorter)
+        less = ((level - np.uint64(1)) << np.uint64(56)) | (self.nodes & keep)
+        at, known = self._find(self.nodes, less)
         self.excluded = np.add.reduceat(np.where(known & (level > 0), self.n[at], 0), first) if len(first) else self.n
 
     @staticmethod
@@ -130,13 +132,13 @@ class Trie:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return at, keys[at] == wanted
 
-    def score(self, text: bytes) -> np.ndarray:
-        """Log10 probability of each byte after the first of a text made by ``spell``."""
-        out = np.zeros(len(text) - 1)
+    def score(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's symbol after its context."""
+        out = np.zeros(len(grams))
         open_, gone, gone_kinds = np.ones(len(out), bool), np.zeros(len(out)), np.zeros(len(out))
-        for _, at, nodes in reversed([*byte_nodes(text)]):
-            wanted = open_[at]
-            at, nodes = at[wanted], nodes[wanted]
+        for order in range(ORDER, -1, -1) if len(self.nodes) else ():
+            at = np.flatnonzero(open_)
+            nodes = shorter(grams[at], order)
             context, there = self._find(self.contexts, nodes >> np.uint64(8))
             at, nodes, context = at[there], nodes[there], context[there]
             place, known = self._find(self.nodes, nodes)
@@ -150,78 +152,72 @@ class Trie:
         return out
 
 
-SCORED = ("row bigint, id bigint, line int, kind int, key bigint, tokens bigint, known bigint, base double, score double")
+def build_trie(grams: np.ndarray, n: np.ndarray, pairs: np.ndarray, pairs_n: np.ndarray) -> Trie:
+    """The trie above counted grams.  ``pairs`` are the counted grams of one byte of context
+    of all texts; ``grams`` need only be complete for the last two bytes of their contexts."""
+    grams, n = grams[n > 0], n[n > 0]
+    levels = [counted(shorter(grams, k), n) if len(grams) else (grams, n) for k in range(2, ORDER + 1)]
+    levels += [counted(shorter(pairs, k), pairs_n) if len(pairs) else (pairs, pairs_n) for k in (0, 1)]
+    return Trie(*(np.concatenate(x) for x in zip(*levels)))
+
+
+def score_grams(counts: DataFrame) -> DataFrame:
+    """``(key, value)``: the log10 probability of each distinct gram.
+
+    Grams meet where the last two bytes of their contexts are equal, which are at most
+    ``2 ** 24``; of shorter contexts there are at most ``2 ** 16`` counts in all.
+    """
+    pairs = counts.filter("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    pairs_key, pairs_n = pairs.key.to_numpy(np.int64).view(np.uint64), pairs.n.to_numpy(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b.column("key").to_numpy().view(np.uint64), b.column("n").to_numpy()) for b in batches if b.num_rows]
+        if held:
+            grams, n = (np.concatenate(x) for x in zip(*held))
+            value = build_trie(grams, n, pairs_key, pairs_n).score(grams)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(value)], ["key", "value"])
+
+    ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return counts.select("key", "n").repartition(ending).mapInArrow(run, "key bigint, value double")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text; rows for which ``training`` is true are learned from.
 
     Returns ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (word counts
-    alone) and ``score``.  A null or empty text is its end alone.  Repeated rows are scored
-    each.  With nothing to learn from, each word costs what its bytes cost.
+    alone) and ``score`` (byte contexts alone).  A null or empty text is its end alone.
+    Repeated rows are scored each.  With nothing to learn from, all bytes are equally likely.
     """
-    rows = texts(docs, id_col, text_col, training.alias("training"), F.monotonically_increasing_id().alias("row"))
-    counts = materialize(train_counts(rows.filter("training")), "ppm-counts")
-    size = {r.kind: r for r in counts.groupBy("kind").agg(
-        F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    ends = rows.filter("training").count()
-    n_words, n_lines = (size[k].n if k in size else 0 for k in (WORD, LINE))
-    v_words, v_lines = (size[k].distinct if k in size else 0 for k in (WORD, LINE))
-    tokens, kinds = n_words + ends, v_words + (ends > 0)
-    often = counts.filter((F.col("kind") == WORD) & (F.col("n") >= tokens * WORD_SHARE)).select("key", "n").toPandas()
-    nodes = materialize(train_nodes(counts.filter(F.col("kind") == WORD)), "ppm-nodes")
-    letters = nodes.filter(F.col("key") < 1 << 56).agg(F.sum("n")).first()[0] or 0
-    nodes = nodes.filter(F.col("n") >= letters * NODE_SHARE).toPandas()
-    often = often.assign(key=often.key.to_numpy(np.int64).view(np.uint64)).sort_values("key")
-    often_keys, often_n = often.key.to_numpy(np.uint64), often.n.to_numpy(float)
-    node_keys, node_n = nodes.key.to_numpy(np.int64).view(np.uint64), nodes.n.to_numpy(float)
-    base_total, word_total, line_total = tokens + kinds + 1, max(tokens + kinds, 1), max(n_lines + ends + v_lines + 1, 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(node_keys, node_n)
-        for flat in slices(batches):
-            data = LOWER[flat.data]
+    chunks = materialize(texts(docs, id_col, text_col, training.alias("training")).mapInArrow(deal, CHUNKS), "ppm-chunks")
+    keys, own = chunks.filter(F.col("kind") != TEXT), chunks.filter(F.col("kind") == TEXT)
+    counts = materialize(keys.groupBy("kind", "key").agg(F.sum("n").alias("n")), "ppm-counts")
+    of_words, of_grams = (counts.filter(F.col("kind") == k) for k in (WORD, GRAM))
+    size = of_words.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
+    ends = own.filter("training").count()
+    tokens, base_total = size.n + ends, size.n + ends + size.distinct + (ends > 0) + 1
+    values = of_words.select("kind", "key", F.col("n").cast("double").alias("value")).unionByName(
+        score_grams(of_grams).withColumn("kind", F.lit(GRAM)))
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        kind = found.column("kind").to_numpy()
+        key, value = found.column("key").to_numpy(), found.column("value").to_numpy()
+        gram, gram_value, word, word_n = key[kind == GRAM], value[kind == GRAM], key[kind == WORD], value[kind == WORD]
+        look = lambda own, keys, values: values[pc.index_in(pa.array(own.view(np.int64)), pa.array(keys)).to_numpy()]
+        out = []
+        for flat in slices(iter(texts.to_batches())):
             spans = words(flat)
-            hashes = hash_words(data, spans.starts)
-            owner, first, lines = line_keys(flat, spans, hashes)
-            at, known = Trie._find(often_keys, hashes)
-            c = np.where(known, often_n[at], 1) if len(often_keys) else np.ones(len(hashes))
-            sums = lambda x: np.add.reduceat(x, first) if len(first) else np.empty(0)
-            number = np.arange(len(first)) - np.searchsorted(owner, owner)
-            rare = np.flatnonzero(~known)
-            keys, one, back = np.unique(hashes[rare], return_index=True, return_inverse=True)
-            cost = np.empty(0)
-            if len(rare):
-                a, b = spans.starts[rare[one]], spans.ends[rare[one]]
-                size = b - a + 1
-                cost = np.add.reduceat(trie.score(spell(data, a, b)), np.cumsum(size) - size)[back]
-            of = np.searchsorted(first, rare, "right") - 1
-            row, ids = (flat.rows.column(k).to_numpy(zero_copy_only=False) for k in ("row", "id"))
-            ids = flat.rows.column("id").cast(pa.int64())
-            everyone = np.arange(flat.rows.num_rows)
-            which = np.concatenate((everyone, owner, owner[of]))
-            join = lambda e, l, r, t: pa.array(np.concatenate((np.full(len(everyone), e), l, r)).astype(t))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[which]), ids.take(pa.array(which)), join(-1, number, number[of], np.int32),
-                 join(-1, np.full(len(first), LINE), np.full(len(rare), WORD), np.int32),
-                 pa.array(np.concatenate((np.zeros(len(everyone), np.uint64), lines, hashes[rare])).view(np.int64)),
-                 join(1, np.diff(np.append(first, len(hashes))), np.zeros(len(rare)), np.int64),
-                 join(int(ends > 0), sums(known.astype(np.int64)), np.zeros(len(rare)), np.int64),
-                 join(np.log10((ends + 1) / base_total), sums(np.where(known, np.log10((c + 1) / base_total), 0)), np.zeros(len(rare)), float),
-                 join(np.log10((ends + 1) / line_total), sums(np.where(known, np.log10(c / word_total), 0)), cost, float)],
-                [f.split()[0] for f in SCORED.split(", ")])
-
-    n = F.col("n")
-    found = rows.mapInArrow(run, SCORED).join(counts.select("kind", "key", "n"), ["kind", "key"], "left")
-    word, line = F.col("kind") == WORD, F.col("kind") == LINE
-    escape = float(np.log10(max(kinds, 1) / word_total)) if tokens else 0.0
-    lines = found.groupBy("row", "id", "line").agg(
-        F.sum("tokens").alias("tokens"), F.sum(F.col("known") + F.when(word & n.isNotNull(), 1).otherwise(0)).alias("known"),
-        F.sum(F.when(word, F.log10((F.coalesce(n, F.lit(0)) + 1) / F.lit(float(base_total)))).otherwise(F.col("base"))).alias("base"),
-        F.sum(F.when(word & n.isNotNull(), F.log10(n / F.lit(float(word_total)) + F.pow(F.lit(10.0), F.col("score") + escape)))
-              .when(word, F.col("score") + escape).otherwise(F.col("score"))).alias("score"), F.max(F.when(line, n)).alias("seen"))
-    missed = float(np.log10((v_lines + 1) / line_total))
-    whole = F.when(F.col("line") < 0, F.col("score")).when(F.col("seen").isNotNull(), F.log10(F.col("seen") / F.lit(float(line_total)))).otherwise(F.col("score") + missed)
-    return lines.groupBy("row", "id").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum(whole).alias("score")).drop("row")
+            grams, first, _ = text_grams(flat, spans)
+            score = np.add.reduceat(look(grams, gram, gram_value), first)
+            n = look(hash_words(LOWER[flat.data], spans.starts), word, word_n) if len(spans.starts) else np.empty(0)
+            row, rows = np.repeat(np.arange(flat.rows.num_rows), np.diff(spans.first)), flat.rows.num_rows
+            base = np.bincount(row, np.log10((n + 1) / base_total), rows) + np.log10((ends + 1) / base_total)
+            out.append(pa.table({
+                "id": flat.rows.column("id"), "n_tokens": np.diff(spans.first) + 1,
+                "n_known": np.bincount(row[n > 0], minlength=rows) + int(ends > 0),
+                "train_tokens": np.full(rows, tokens), "base_score": base, "score": score}))
+        return pa.concat_tables(out)
+
+    found = keys.select("chunk", "kind", "key").join(values, ["kind", "key"]).select(
+        F.col("chunk").alias("asker"), "kind", "key", "value")
+    return own.select("chunk", "id", "text").groupBy("chunk").cogroup(found.groupBy("asker")).applyInArrow(
+        run, "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

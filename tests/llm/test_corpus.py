@@ -11,11 +11,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagweave.llm import bpe, fingerprint, langid, lines, ngram_join, packing, ppm, quality, urls, warc
+from tagweave.llm.textbatch import Flat, slices, words
 from tagweave.plans.common import materialize
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -179,12 +181,58 @@ def test_scores(docs, none):
     assert ppm.score_texts(docs, F.lit(False)).count() == len(made_texts())
 
 
+def as_flat(*texts: bytes) -> Flat:
+    return next(slices(iter([pa.record_batch({"text": pa.array(texts, pa.binary())})])))
+
+
 def test_trie_gives_probabilities():
     """What all symbols may follow with sums to at most one, and nearly so."""
-    found = [nodes for _, _, nodes in ppm.byte_nodes(b" the then than tea on one ")]
-    trie = ppm.Trie(*np.unique(np.concatenate(found), return_counts=True))
-    total = sum(10 ** trie.score(b" th" + bytes([b]))[2] for b in range(256) if b != 32) + 10 ** trie.score(b" th ")[2]
-    assert 0.98 < total < 1 + 1e-9
+    flat = as_flat(b" the then than tea on one ")
+    grams, n = np.unique(ppm.text_grams(flat, words(flat))[0], return_counts=True)
+    trie = ppm.build_trie(grams, n, *langid.counted(grams & np.uint64(0xFFFF), n))
+    for context in (b" th", b"the ", b"xx t", b"xxxx", b"\xff\xff\xff\xff"):
+        before = np.uint64(int.from_bytes(context) << 8)
+        total = (10 ** trie.score(before + np.arange(256, dtype=np.uint64))).sum()
+        assert 0.98 < total < 1 + 1e-9
+
+
+def framed_text(text: str | None) -> bytes:
+    return b"\xff" * 4 + b" ".join((text or "").encode().lower().split()) + b"\xff"
+
+
+def plain_score(counts: Counter, framed: bytes) -> float:
+    """The same prediction, symbol by symbol; ``counts`` holds (context, symbol)."""
+    total = 0.0
+    for at in range(4, len(framed)):
+        gone: set[int] = set()
+        for order in range(4, -1, -1):
+            seen = {s: n for s in range(256) if (n := counts[framed[at - order:at], s])}
+            left = {s: n for s, n in seen.items() if s not in gone}
+            whole = sum(left.values()) + len(left)
+            if framed[at] in left:
+                total += math.log10(left[framed[at]] / whole)
+                break
+            total += math.log10(len(left) / whole) if left else 0
+            gone |= set(seen)
+        else:
+            total -= math.log10(256 - len(gone))
+    return total
+
+
+def test_scores_come_from_running_text(spark, monkeypatch):
+    """Made-up texts: contexts reach across words and lines, in training texts as in others."""
+    monkeypatch.setattr(ppm, "CHUNK_BYTES", 60)
+    learned = ["the cat sat on the mat\nthe dog sat", " on the mat\n\n the cat\t", "日本語の文 日本語", "qzx jvk wpf\nxqj zzv kkw", ""]
+    rows = [(i, t, True) for i, t in enumerate(learned)] + [(10, "the mat sat on the cat", False), (11, "日本 ÿ", False), (12, None, False)]
+    counts: Counter = Counter()
+    for text in learned:
+        framed = framed_text(text)
+        counts.update((framed[at - k:at], framed[at]) for at in range(4, len(framed)) for k in range(5))
+    made = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(2)
+    got = {r.id: r.score for r in ppm.score_texts(made, F.col("learn")).collect()}
+    assert got.keys() == {i for i, _, _ in rows}
+    for i, text, _ in rows:
+        assert math.isclose(got[i], plain_score(counts, framed_text(text)), rel_tol=1e-9)
 
 
 def test_archives_round_trip(spark):
