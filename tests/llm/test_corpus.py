@@ -181,6 +181,16 @@ def test_scores(docs, none):
     assert ppm.score_texts(docs, F.lit(False)).count() == len(made_texts())
 
 
+def test_words_of_training_texts_count(spark):
+    """Made-up texts, all learned from, of as many unique lines: usual words are likelier than noise."""
+    usual = ["the cat sat on the mat", "the dog sat on the mat", "the cat and the dog sat"]
+    noise = ["qzx jvk wpf xqj zzv kkw", "vvq xkz jjw pqf wzx qkj", "zkq wvx fjp kxz vqw jzq"]
+    rows = [(i, f"{line} {i}\nthe mat {i}") for i, line in enumerate(usual * 4)] + [(90, "\n".join(usual)), (91, "\n".join(noise))]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.id: r.score for r in ppm.score_texts(made, F.lit(True)).collect()}
+    assert score[90] > score[91] + 5
+
+
 def as_flat(*texts: bytes) -> Flat:
     return next(slices(iter([pa.record_batch({"text": pa.array(texts, pa.binary())})])))
 
