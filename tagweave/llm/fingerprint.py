@@ -3,10 +3,14 @@
 A run of ``K`` units is an anchor if the least of its inner runs of ``S`` units (by hash)
 is its first or last one.  That depends on the run alone, not on what stands around it, so
 an edit disturbs only the anchors that it touches, and equal passages have equal anchors.
-Units are words; texts of few words have their characters' anchors as well.
-
-A fingerprint is the ``SIZE`` smallest distinct anchor hashes.  The likeness of two
-fingerprints estimates the Jaccard similarity of all their anchors.
+Units are words; texts of few words, or of words as long as in scripts without spaces, have
+their characters' anchors as well.
+
+A sketch is the ``SIZE`` smallest distinct anchor hashes of one kind, and a fingerprint holds
+the sketch of words (even hashes) and that of characters (odd ones).  The likeness of two
+fingerprints estimates the Jaccard similarity of their characters' anchors if both have
+them, else of their words' anchors.  Every text without characters' anchors has a full
+sketch of words, so near copies are comparable whatever their length.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 WORD_K, WORD_S = 5, 2
 CHAR_K, CHAR_S = 8, 3
-SHORT_TEXT = 800
 SIZE = 64
+#: Characters per word above which words are no good units.
+LONG_WORDS = 16
 
 
 def _runs(count: Column, size: int, value) -> Column:
@@ -50,27 +55,40 @@ def with_anchors(df: DataFrame, text_col: str, name: str) -> DataFrame:
     return df.withColumn(name, _closed(F.col(name), WORD_K - WORD_S + 1))
 
 
+def _sketch(anchors: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors))), 1, SIZE)
+
+
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Add ``name``: the fingerprint (sorted hashes) of a text column.
+    """Add ``name``: the fingerprint (hashes of words, then of characters) of a text column.
 
     A null text counts as empty.  A text without any anchor has its own hash instead, so
     only equal texts of that kind are alike.  ``name`` must be a new column.
     """
     text, chars = F.coalesce(F.col(text_col), F.lit("")), f"{name} characters"
     df = with_anchors(df, text_col, name)
-    short = F.when(F.length(text) <= SHORT_TEXT, F.split(text, "")).otherwise(F.array().cast("array<string>"))
-    df = df.withColumn(chars, F.transform(short, lambda c: F.xxhash64(c)))
+    df = df.withColumns({name: _sketch(F.col(name)), chars: F.length(text) > LONG_WORDS * (F.size(name) + WORD_K)})
+    split = F.when(F.col(chars) | (F.size(name) < SIZE), F.split(text, "")).otherwise(F.array().cast("array<string>"))
+    df = df.withColumn(chars, F.transform(split, lambda c: F.xxhash64(c)))
     df = df.withColumn(chars, _inner(F.col(chars), CHAR_S))
-    df = df.withColumn(chars, _closed(F.col(chars), CHAR_K - CHAR_S + 1))
-    found = F.array_compact(F.concat(name, chars))
-    df = df.withColumn(name, F.slice(F.sort_array(F.array_distinct(found)), 1, SIZE)).drop(chars)
-    return df.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.xxhash64(text))))
+    df = df.withColumn(chars, _sketch(_closed(F.col(chars), CHAR_K - CHAR_S + 1)))
+    df = df.withColumn(name, F.concat(F.transform(name, lambda h: h.bitwiseAND(F.lit(-2).cast("bigint"))),
+                                      F.transform(chars, lambda h: h.bitwiseOR(F.lit(1).cast("bigint"))))).drop(chars)
+    return df.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(
+        F.array(F.xxhash64(text).bitwiseOR(F.lit(1).cast("bigint")))))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated similarity of two fingerprints, from 0 to 1."""
-    least = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
+    def kind(odd: int) -> tuple[Column, Column]:
+        return tuple(F.filter(x, lambda h: h.bitwiseAND(F.lit(1).cast("bigint")) == odd) for x in (a, b))
+
+    def alike(x: Column, y: Column) -> Column:
+        least = F.slice(F.sort_array(F.array_union(x, y)), 1, SIZE)
+        return F.size(F.array_intersect(F.array_intersect(least, x), y)) / F.greatest(F.size(least), F.lit(1))
+
+    chars = kind(1)
+    return F.when((F.size(chars[0]) > 0) & (F.size(chars[1]) > 0), alike(*chars)).otherwise(alike(*kind(0)))
 
 
 def as_text(fingerprint: Column) -> Column:

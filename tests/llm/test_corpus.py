@@ -297,6 +297,20 @@ def test_fingerprints(docs):
     assert r[0] == r[1] == 1 and r[2] < 0.3
 
 
+def test_near_copies_of_any_length_are_alike(spark):
+    """Made-up texts that lose two characters at the end, or one in the middle."""
+    pick = random.Random(3)
+    prose = " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(400))
+    signs = "".join(chr(pick.randrange(0x4E00, 0x5200)) for _ in range(3000))
+    pairs = [(prose[:n], prose[:n - 2]) for n in (30, 200, *range(700, 901, 20), 801, 2000)]
+    pairs += [(signs[:n], signs[:n // 2] + signs[n // 2 + 1:n]) for n in (300, 801, 3000)]
+    pairs += [(signs + prose[:900], signs), (prose[:801], prose[1000:1801]), (signs[:1000], signs[1000:2000])]
+    made = spark.createDataFrame(pairs, "a string, b string").coalesce(1).withColumn("row", F.monotonically_increasing_id())
+    made = fingerprint.with_fingerprint(fingerprint.with_fingerprint(made, "a", "own"), "b", "other")
+    got = [r[0] for r in made.orderBy("row").select(fingerprint.likeness(F.col("own"), F.col("other"))).collect()]
+    assert min(got[1:-3]) > 0.85 and min(got[0], got[-3]) > 0.5 and max(got[-2:]) < 0.1
+
+
 def test_url_lists(spark):
     entries = spark.createDataFrame(
         [("l", "bad.example", "2024-01-10", True), ("l", "bad.example", "2024-02-01", False), ("l", "x.bad.example", "2024-03-01", True),
