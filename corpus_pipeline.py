@@ -2,6 +2,9 @@
 
 Each stage takes all documents that the one before it has kept.  ``run`` stores every
 stage's result in the shared folder, so a lost executor costs one stage at most.
+
+A document without an id gets one from its text in the first stage.  Of several rows with
+the same id, one is packed.
 """
 
 from __future__ import annotations
@@ -25,8 +28,20 @@ def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without an id one of at least ``2 ** 62``, the same for equal texts."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows with the same id, the least by its columns in their order."""
+    return docs.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter or unlike every language that the corpus names."""
+    docs = with_ids(docs)
     found = predict_language(docs, fit_profiles(docs))
     return keep(docs, found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
@@ -42,8 +57,8 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return keep(docs, join_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT).filter("component_id = id"))
+    """Keep the document with the smallest id of each group of near copies, and it once."""
+    return one_per_id(keep(docs, join_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT).filter("component_id = id")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

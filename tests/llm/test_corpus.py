@@ -331,3 +331,16 @@ def test_pipeline_stages_keep_columns(spark, odd):
         kept = materialize(stage(spark, rows, odd), "test-stage")
         assert kept.columns == rows.columns and 0 < kept.count() <= rows.count()
         rows = kept
+
+
+def test_pipeline_keeps_each_document_once(spark):
+    """Made-up sentences; some rows are repeated and some have no id."""
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices("the and of that with from this have been were".split(), k=40)) for _ in range(8)]
+    rows = [*enumerate(texts[:6]), (3, texts[3]), (3, texts[3]), (None, texts[6]), (None, texts[7]), (None, texts[7]), (None, texts[0])]
+    kept = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.drop_duplicate_lines, corpus_pipeline.drop_similar_documents):
+        kept = materialize(stage(spark, kept.withColumn("n_chars", F.length("text").cast("bigint")), ""), "test-once")
+    got = kept.collect()
+    assert sorted(r.text for r in got) == sorted(texts) and len({r.doc_id for r in got}) == len(texts)
+    assert {r.doc_id: r.text for r in got if r.doc_id < 6} == dict(enumerate(texts[:6]))
