@@ -60,14 +60,21 @@ def record(page: int | None, url: str | None, payload: bytes, refers_to: int | N
 
 
 def parse_record(data: bytes) -> dict:
-    """The values named in ``RECORDS``; sizes and digest are those of the full payload."""
+    """The values named in ``RECORDS``; sizes and digest are those of the full payload.
+
+    A response's payload is measured and must agree with its headers; a revisit has no
+    payload, so its headers count.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     page = lambda name: int(x) if (x := fields.get(name, "")[10:-1]) else None
-    return {"id": page("WARC-Record-ID"), "payload": payload,
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+    size, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response":
+        named, size, digest = (size, digest), len(payload), payload_digest(payload)
+        if named != (size, digest):
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} differs from its headers: {size} bytes, sha1:{digest}")
+    return {"id": page("WARC-Record-ID"), "payload": payload, "payload_bytes": size, "payload_digest": digest,
             "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To")}
 
 

@@ -259,6 +259,15 @@ def test_archives_round_trip(spark):
     assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: 2, 4: 1, 5: None}
 
 
+def test_damaged_payloads_are_noticed():
+    """The record is made up, and so is its damage."""
+    whole = warc.record(7, "http://a/", b"some payload", None)
+    assert warc.parse_record(whole)["payload_digest"] == warc.payload_digest(b"some payload")
+    for damaged in (whole.replace(b"some payload", b"sOme payload"), whole[:-8]):
+        with pytest.raises(ValueError, match="urn:page:7"):
+            warc.parse_record(damaged)
+
+
 def test_quality_counts(docs, none):
     refs = quality.fit_references(docs)
     for r in quality.rate_quality(docs, refs).filter("id is not null").collect():
