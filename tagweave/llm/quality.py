@@ -18,8 +18,6 @@ from tagweave.llm.textbatch import (KIND, LOWER, SPACE, Flat, Words, byte_values
 
 COMMON_WORDS = 40
 MIN_WORDS = 50
-#: Share of a task's words that a word needs to be counted as a candidate for a common word.
-COMMON_SHARE = 1 / 4096
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.45
 
@@ -111,23 +109,21 @@ def fit_references(labelled: DataFrame, text_col: str = "text", lang_col: str =
             spans, classes = words(flat), class_counts(flat)
             hashes = hash_words(LOWER[flat.data], spans.starts)
             owner = np.repeat(lang, np.diff(spans.first))
-            out = []
             for name in sorted(set(lang)):
-                out += [(name, False, k, int(n)) for k, n in enumerate(classes[lang == name].sum(0))]
                 keys, times = np.unique(hashes[owner == name], return_counts=True)
-                often = times >= max(2, times.sum() * COMMON_SHARE)
-                out += [(name, True, int(k), int(n)) for k, n in zip(keys[often].astype(np.int64), times[often])]
-                out.append((name, False, CLASSES, int(times.sum())))
-            yield pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "key", "n"), x)) for x in out],
-                                             pa.schema([("lang", pa.string()), ("word", pa.bool_()),
-                                                        ("key", pa.int64()), ("n", pa.int64())]))
+                own = np.append(classes[lang == name].sum(0), times.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(name, pa.string()), len(own) + len(keys)), pa.array(np.arange(len(own) + len(keys)) >= len(own)),
+                     pa.array(np.concatenate((np.arange(len(own)), keys.view(np.int64)))),
+                     pa.array(np.concatenate((own, times)).astype(np.int64))], ["lang", "word", "key", "n"])
 
     source = texts(labelled.filter(F.col(lang_col).isNotNull()), lang_col, text_col).withColumnRenamed("id", "lang")
     sums = source.mapInArrow(run, "lang string, word boolean, key bigint, n bigint").groupBy(
         "lang", "word", "key").agg(F.sum("n").alias("n"))
     first = Window.partitionBy("lang", "word").orderBy(F.desc("n"), "key")
+    # The plain limit lets each task cut its words before they meet.
     top = sums.withColumn("rank", F.row_number().over(first)).filter(
-        ~F.col("word") | (F.col("rank") <= common)).toPandas()
+        (F.col("rank") <= max(common, CLASSES + 1)) & (~F.col("word") | (F.col("rank") <= common))).toPandas()
     languages, classes, found, counts = sorted(top.lang.unique()), [], [], []
     for name in languages:
         own = top[top.lang == name]

@@ -282,6 +282,14 @@ def test_quality_counts(docs, none):
     assert quality.rate_quality(none, quality.fit_references(none)).isEmpty()
 
 
+def test_references_do_not_depend_on_partitions(spark):
+    """Made-up texts, each of which holds the common words once."""
+    made = spark.createDataFrame([(i, f"common words of text{i}", "en") for i in range(12)], "doc_id long, text string, lang string")
+    one, many = (quality.fit_references(made.repartition(n, "doc_id")) for n in (1, 12))
+    assert sorted(one.words[0])[-3:] == [12, 12, 12] and (one.words[0] == many.words[0]).all()
+    assert (one.common[0] == many.common[0]).all() and (one.classes == many.classes).all()
+
+
 def test_languages(spark, none):
     """Made-up sentences in two languages, and texts without a letter."""
     words = {"en": "the and of that with from this have", "de": "der und die das nicht mit von eine"}
