@@ -211,7 +211,8 @@ def test_bulk_load_counts_short_lines(spark, odd):
 
 def test_fit_or_load_reuses_the_saved_model(spark, sf001, scratch):
     from pyspark.ml.clustering import KMeansModel
-    feats = ml_jobs.rfm_features(Tables(spark, sf001))
+    feats = M.assemble(ml_jobs.rfm_scores_of(Tables(spark, sf001), ml_jobs.DEFAULT_AS_OF),
+                       ml_jobs.VALUE_MODELS[ml_jobs.CUSTOMER_VALUE].columns)
     path = f"{scratch}/model"
     first = ml_jobs.fit_or_load(M.kmeans(3), feats, path, KMeansModel)
     second = ml_jobs.fit_or_load(M.kmeans(5), feats, path, KMeansModel)
