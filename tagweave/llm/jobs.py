@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.llm.bpe import encode_texts
+from tagweave.llm.infill import choose_cuts, fill_in_middle, frame_texts, text_digests
 from tagweave.llm.langid import fit_profiles, predict_language
 from tagweave.llm.lines import duplicate_lines
 from tagweave.llm.ngram_join import join_documents
@@ -83,3 +84,9 @@ def find_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document of which an earlier equal or near copy exists, and where."""
     return duplicate_lines(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id").withColumn(
         "n_duplicates", F.size("duplicates"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text rearranged for fill-in-the-middle training, and rebuilt, as digests of both."""
+    framed = frame_texts(table(spark, data_dir, "documents"))
+    return text_digests(fill_in_middle(choose_cuts(framed))).withColumnRenamed("id", "doc_id")
