@@ -91,9 +91,12 @@ class Words(NamedTuple):
     first: np.ndarray     # index of each row's first word; one more than rows
 
 
-def words(flat: Flat, cuts: np.ndarray | None = None) -> Words:
-    """Spans of the words of each row, cut also where ``cuts`` is set."""
-    word = ~SPACE[flat.data]
+def words(flat: Flat, cuts: np.ndarray | None = None, inside: np.ndarray | None = None) -> Words:
+    """Spans of the words of each row, cut also where ``cuts`` is set.
+
+    ``inside`` may say of each byte whether it belongs to a word, in place of white space.
+    """
+    word = ~SPACE[flat.data] if inside is None else inside
     edge = flat.offsets[(flat.offsets > 0) & (flat.offsets < len(word))]
     before = np.concatenate(([False], word[:-1])) if len(word) else word
     before[edge] = False
