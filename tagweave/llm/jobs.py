@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagweave.llm.bpe import encode_texts
 from tagweave.llm.infill import choose_cuts, fill_in_middle, frame_texts, text_digests
 from tagweave.llm.langid import fit_profiles, predict_language
+from tagweave.llm.licenses import license_labels, scan_licenses
 from tagweave.llm.lines import duplicate_lines
 from tagweave.llm.ngram_join import join_documents
 from tagweave.llm.packing import pack
@@ -90,3 +91,8 @@ def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text rearranged for fill-in-the-middle training, and rebuilt, as digests of both."""
     framed = frame_texts(table(spark, data_dir, "documents"))
     return text_digests(fill_in_middle(choose_cuts(framed))).withColumnRenamed("id", "doc_id")
+
+
+def label_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and near notices in every document, with the places of all of them."""
+    return license_labels(scan_licenses(table(spark, data_dir, "documents"))).withColumnRenamed("id", "doc_id")
