@@ -72,13 +72,18 @@ def share_vote_tags(lines: DataFrame, orders: DataFrame, rules: Sequence[Rule])
     return share_vote(labelled, "label", rules)
 
 
+def return_shares(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``(user_id, share)``: returned or exchanged lines among those with a known state."""
+    joined = lines_with_buyer(lines, orders, "after_sale_status")
+    return (joined.filter(F.col("after_sale_status").isNotNull())
+            .groupBy(F.col("member_id").alias("user_id"))
+            .agg((F.count_if(F.col("after_sale_status").isin(1, 2)) / F.count("*")).alias("share")))
+
+
 def return_rate_tags(lines: DataFrame, orders: DataFrame, rules: Sequence[Rule],
                      high: float = 0.2, medium: float = 0.05) -> DataFrame:
     """Share of returned or exchanged lines, tagged high / medium / low by thresholds."""
-    joined = lines_with_buyer(lines, orders, "after_sale_status")
-    s = (joined.filter(F.col("after_sale_status").isNotNull())
-         .groupBy(F.col("member_id").alias("user_id"))
-         .agg((F.count_if(F.col("after_sale_status").isin(1, 2)) / F.count("*")).alias("share")))
+    s = return_shares(lines, orders)
     tag = (F.when(F.col("share") >= high, F.lit(rule_id(rules, "high")))
            .when(F.col("share") >= medium, F.lit(rule_id(rules, "medium")))
            .otherwise(F.lit(rule_id(rules, "low"))))

@@ -53,6 +53,13 @@ def order_profile(orders: DataFrame) -> DataFrame:
                               code.alias("code")))).alias("latest"))
 
 
+def recent_purchases(orders: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """``(user_id, purchases)``: orders paid in the ``days`` before the first second of ``as_of``."""
+    end = (as_of - dt.date(1970, 1, 1)).days * 86400
+    paid = orders.filter((F.col("pay_time") >= end - days * 86400) & (F.col("pay_time") < end))
+    return paid.groupBy(F.col("member_id").alias("user_id")).agg(F.count("*").alias("purchases"))
+
+
 def buy_cycle_days(profile: DataFrame, as_of: dt.date) -> Column:
     return days_since(as_of, epoch_to_date(profile["last_finish"]))
 

@@ -35,11 +35,6 @@ def profile_users(user_tags: DataFrame) -> DataFrame:
             .filter(F.col("user_id").isNotNull()).distinct())
 
 
-def profile_index(user_tags: DataFrame) -> DataFrame:
-    """Tag-to-user index of basic tags, for audience search."""
-    return profile_pairs(user_tags).select(F.lit(BASIC_TAG).alias("tag_type"), "tag_id", "user_id")
-
-
 def merge_profile(user_tags: DataFrame, assignments: DataFrame, catalog: DataFrame,
                   replace_parents: Iterable[int]) -> DataFrame:
     """New list profile ``(user_id, tag_ids)`` after merging fresh assignments.
@@ -66,23 +61,21 @@ def to_list_profile(profile: DataFrame) -> DataFrame:
                           F.array_join(F.col("tag_ids").cast("array<string>"), ",").alias("tag_ids"))
 
 
-def wide_profile(user_tags: DataFrame, catalog: DataFrame, tag_parents: list[int]) -> DataFrame:
-    """One row per user, one ``t_<parent>`` text column of held value ids per tag.
-
-    ``tag_parents`` lists the columns (fixed up front so the pivot needs no
-    extra pass to discover values).
-    """
+def placed_tags(user_tags: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(user_id, parent_id, ids)``: a user's value ids under one level-4 tag, ascending and comma-joined."""
     parent = catalog.filter(F.col("level") == 5).select(
         F.col("id").alias("tag_id"), F.col("pid").alias("parent_id"))
     tags4 = catalog.filter(F.col("level") == 4).select(F.col("id").alias("parent_id"))
     placed = (profile_pairs(user_tags).join(parent, "tag_id")
               .join(tags4, "parent_id", "left_semi"))
-    wide = (placed.groupBy("user_id").pivot("parent_id", tag_parents)
-            .agg(F.array_sort(F.collect_list("tag_id")).alias("ids")))
-    joined = {p: F.when(F.size(F.col(str(p))) > 0,
-                        F.array_join(F.col(str(p)).cast("array<string>"), ","))
-              for p in tag_parents}
-    return wide.select("user_id", *[joined[p].alias(f"t_{p}") for p in tag_parents])
+    return placed.groupBy("user_id", "parent_id").agg(
+        F.array_join(F.array_sort(F.collect_list("tag_id")).cast("array<string>"), ",").alias("ids"))
+
+
+def widen(placed: DataFrame, tag_parents: list[int]) -> DataFrame:
+    """One row per user, one text column ``t_<parent>`` per tag of ``tag_parents``, NULL where none is held."""
+    return placed.groupBy("user_id").agg(*[
+        F.max(F.when(F.col("parent_id") == p, F.col("ids"))).alias(f"t_{p}") for p in tag_parents])
 
 
 def profile_json(user_tags: DataFrame) -> DataFrame:

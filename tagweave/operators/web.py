@@ -158,8 +158,8 @@ def visit_frequency(members: DataFrame, stats: DataFrame, rules: Sequence[Rule])
 
 
 def pages_seen_tag(rules: Sequence[Rule]) -> ViewTag:
-    """Multi-valued: every page kind (URL fragment) a member has viewed."""
-    url = F.lower(F.col("loc_url"))
+    """Multi-valued: every page kind (URL fragment) a member has viewed; values without a text are never earned."""
+    url, rules = F.lower(F.col("loc_url")), [r for r in rules if r.text]
     return ViewTag({f"page_{i}": F.bool_or(url.contains(F.lit(r.text.lower()))) for i, r in enumerate(rules)},
                    F.array(F.lit(None).cast("bigint"), *[F.when(F.col(f"page_{i}"), F.lit(r.tag_id).cast("bigint"))
                                                          for i, r in enumerate(rules)]))

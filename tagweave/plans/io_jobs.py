@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -13,8 +14,8 @@ from tagweave.session import new_output_path, shared_dir
 from tagweave.sources.catalog_scan import scan_tag_sources
 from tagweave.sources.delimited import parse_log_lines, tab_line
 from tagweave.sources.keyed import rows_to_cells, write_sorted
-from tagweave.sources.tables import SOURCE_TABLES
-from tagweave.sources.warehouse import strip_control, upsert, with_key_counts, write_version
+from tagweave.sources.tables import SOURCE_TABLES, Tables
+from tagweave.sources.warehouse import strip_control, with_key_counts, write_version
 
 log = logging.getLogger(__name__)
 
@@ -58,30 +59,38 @@ def bulk_load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def warehouse_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/tagweave/warehouse/{name}"
+
+
+def copy_sources(t: Tables) -> dict[str, str]:
+    """Copy the source tables to the warehouse; the path of each copy, which no later copy changes."""
+    return {name: write_version(strip_control(t.read(name)), warehouse_folder(t.spark, name)) for name in SOURCE_TABLES}
+
+
 def import_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four source tables to warehouse tables without control characters."""
-    t = open_tables(spark, data_dir)
-    written = []
-    for name in SOURCE_TABLES:
-        path = write_version(strip_control(t.read(name)), f"{shared_dir(spark)}/tagweave/warehouse/{name}")
-        written.append(spark.read.parquet(path).select(F.lit(name).alias("table"))
-                       .groupBy("table").agg(F.count("*").alias("rows")))
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
+    counts = [spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
+              for name, path in copy_sources(open_tables(spark, data_dir)).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
-MEMBER_UPDATE_KEY, MEMBER_UPDATE_ORDER = "id", "modified"
+def load_copies(spark: SparkSession, copies: dict[str, str]) -> DataFrame:
+    """Write the warehouse copies at the given paths as sorted cells, the id column included.
 
+    The paths name one copy of each table for the whole job, so a copy that is written
+    meanwhile does not mix in.
+    """
+    base = new_output_path(spark, "cells", "warehouse")
+    for name, path in copies.items():
+        rows = spark.read.parquet(path)
+        write_sorted(rows_to_cells(rows.withColumn("_key", F.col("id")), "_key", CELL_FAMILY), f"{base}/table={name}")
+    return spark.read.parquet(base).select("table", "row_key", "qualifier", "value")
 
-def sync_member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply pending member updates as an upsert; write a new members snapshot."""
-    t = open_tables(spark, data_dir)
-    merged = upsert(t.members(), t.read("member_updates"), MEMBER_UPDATE_KEY, MEMBER_UPDATE_ORDER)
-    path = new_output_path(spark, "warehouse", "members")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+
+def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the source tables to the warehouse and turn these copies into cells for a bulk load."""
+    return load_copies(spark, copy_sources(open_tables(spark, data_dir)))
 
 
 def member_update_checks(updates: DataFrame) -> DataFrame:

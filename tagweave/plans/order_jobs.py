@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import lines as L
 from tagweave.operators import orders as O
-from tagweave.operators.rules import validate_rules
+from tagweave.operators.rules import load_rules, match_bounds, validate_rules
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of, tag_and_publish
 
 # Catalog tags of the purchase models.
@@ -82,12 +82,32 @@ def tag_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.return_rate_tags(t.lines(), t.orders(), rules_of(t, RETURN_RATE)[RETURN_RATE])
 
 
+def tag_return_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of bought lines returned or exchanged, in the bands of the next catalog edition."""
+    t = open_tables(spark, data_dir)
+    rules = load_rules(t.read("tag_catalog_next"), [RETURN_RATE])[RETURN_RATE]
+    tagged = L.return_shares(t.lines(), t.orders()).withColumn("tag_id", match_bounds(F.col("share"), rules))
+    return tagged.filter(F.col("tag_id").isNotNull()).select("user_id", "tag_id", "share")
+
+
 def tag_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Favourite brand: the brand on most of a member's order lines."""
     t = open_tables(spark, data_dir)
     return L.favourite(t.lines(), t.orders(), "brand_id")
 
 
+def tag_favourite_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourite category: the one on most of a member's order lines."""
+    t = open_tables(spark, data_dir)
+    return L.favourite(t.lines(), t.orders(), "cate_id")
+
+
+def tag_favourite_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourite product: the one on most of a member's order lines."""
+    t = open_tables(spark, data_dir)
+    return L.favourite(t.lines(), t.orders(), "product_id")
+
+
 def tag_share_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping-gender vote from the weak colour and type label of lines."""
     t = open_tables(spark, data_dir)

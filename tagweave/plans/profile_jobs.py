@@ -1,23 +1,28 @@
 """Profile and audience jobs over the list profile.
 
 They read the profiles stored in ``user_tags``; with ``published=True`` also the tags that
-jobs have published since.
+jobs have published since.  Audiences are answered from a search index, which the first
+question after a change of the profiles builds and stores.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import audience as A
 from tagweave.operators import profile as P
+from tagweave.operators import search_index as I
+from tagweave.operators.catalog import catalog_leaves
 from tagweave.operators.member_tags import MEMBER_ATTRIBUTES, single_attribute_tag
 from tagweave.operators.orders import buy_cycle_tags
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of
-from tagweave.plans.profile_store import current_profile
+from tagweave.plans.profile_store import current_profile, kept_folder, newest_runs, store_folder
 from tagweave.session import new_output_path
 from tagweave.sources.tables import Tables
+from tagweave.sources.warehouse import current_version, files_stamp, write_version
 
 # Audience parameters of the standard reports: payment-method tag and the
 # 'mainland' nationality value; and the female + married audience.
@@ -31,9 +36,31 @@ def profiles(t: Tables, published: bool) -> DataFrame:
     return current_profile(t) if published else t.profiles()
 
 
+def search_index(t: Tables, published: bool = False) -> DataFrame:
+    """The stored audience index ``(tag_type, tag_id, range, users)`` of the present profiles.
+
+    Rows are in the order of their tags, so a reader that names tags skips all others.
+    """
+    state = files_stamp(t.spark, *map(t.path, ("user_tags", "merge_tags", "merge_members")))
+    if published:
+        runs = sorted(newest_runs(t).items())
+        state = hashlib.sha1(f"{state} {runs} {current_version(t.spark, kept_folder(t))}".encode()).hexdigest()[:10]
+    folders = [f"{store_folder(t)}/index-{state}/{kind}" for kind in ("basic", "composite")]
+    paths = [current_version(t.spark, folder) for folder in folders]
+    if not all(paths):
+        def store(index: DataFrame, folder: str) -> str:
+            return write_version(index.repartitionByRange("tag_type", "tag_id", "range").sortWithinPartitions(
+                "tag_type", "tag_id", "range"), folder)
+        paths[0] = store(I.basic_index(profiles(t, published)), folders[0])
+        basic = t.spark.read.parquet(paths[0])
+        paths[1] = store(I.composite_index(basic, t.read("merge_tags"), t.read("merge_members")), folders[1])
+    return t.spark.read.parquet(*paths)
+
+
 def profile_index(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
-    """Tag-to-user index of the list profile."""
-    return P.profile_index(profiles(open_tables(spark, data_dir), published))
+    """Tag-to-user pairs of the stored audience index."""
+    index = search_index(open_tables(spark, data_dir), published)
+    return I.listed_users(index.filter(F.col("tag_type") == P.BASIC_TAG), "tag_type", "tag_id")
 
 
 def profile_json(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
@@ -62,12 +89,6 @@ def wide_columns(t) -> list[int]:
     return [r["id"] for r in parents]
 
 
-def profile_wide(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
-    """One row per user, one ``t_<tag>`` column of value ids per level-4 tag."""
-    t = open_tables(spark, data_dir)
-    return P.wide_profile(profiles(t, published), t.catalog(), wide_columns(t))
-
-
 def user_portrait(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Each user's tag values grouped under their level-4 tag, with names."""
     t = open_tables(spark, data_dir)
@@ -80,27 +101,41 @@ def coverage_counts(spark: SparkSession, data_dir: str, published: bool = False)
     return A.coverage_counts(profiles(t, published), t.catalog())
 
 
+def standard_audience(t: Tables, published: bool) -> DataFrame:
+    leaves = catalog_leaves(t.catalog(), AUDIENCE_NODES).select("leaf_id").distinct().collect()  # part of the catalog
+    return I.holders_of_any(search_index(t, published), [r.leaf_id for r in leaves])
+
+
 def audience_any(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users holding any value under the payment-method tag or 'mainland'."""
-    t = open_tables(spark, data_dir)
-    return A.audience_any(profiles(t, published), t.catalog(), AUDIENCE_NODES)
+    return standard_audience(open_tables(spark, data_dir), published)
 
 
 def audience_all(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users holding both 'female' and 'married'."""
-    return A.audience_all(profiles(open_tables(spark, data_dir), published), ALL_OF_TAGS)
+    wanted = {1: [(P.BASIC_TAG, tag) for tag in ALL_OF_TAGS]}
+    return I.answer_requests(search_index(open_tables(spark, data_dir), published), wanted).select("user_id")
 
 
 def audience_composite(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users satisfying each active composite tag."""
-    t = open_tables(spark, data_dir)
-    return A.audience_composite(profiles(t, published), t.read("merge_tags"), t.read("merge_members"))
+    index = search_index(open_tables(spark, data_dir), published)
+    found = I.listed_users(index.filter(F.col("tag_type") == P.COMPOSITE_TAG), "tag_id")
+    return found.select("user_id", F.col("tag_id").alias("composite_id"))
+
+
+def audience_search(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
+    """Audiences of the saved requests, which mix basic and composite tags."""
+    basic, composite = P.BASIC_TAG, P.COMPOSITE_TAG
+    saved = {1: [(basic, 115), (basic, 156)], 2: [(composite, 504)], 3: [(basic, 191), (composite, 502)],
+             4: [(basic, 106), (composite, 505)], 5: [(composite, 506)], 6: []}
+    return I.answer_requests(search_index(open_tables(spark, data_dir), published), saved)
 
 
 def audience_page(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Page 3 (15 per page) of the standard audience in user order."""
     t = open_tables(spark, data_dir)
-    return A.audience_page(A.audience_any(profiles(t, published), t.catalog(), AUDIENCE_NODES), 3, 15)
+    return A.audience_page(standard_audience(t, published), 3, 15)
 
 
 def audience_sample(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
@@ -112,7 +147,7 @@ def audience_sample(spark: SparkSession, data_dir: str, published: bool = False)
 def audience_export(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Export the standard audience's contacts as CSV parts of at most 65,535 rows."""
     t = open_tables(spark, data_dir)
-    users = A.audience_any(profiles(t, published), t.catalog(), AUDIENCE_NODES)
+    users = standard_audience(t, published)
     out = (users.join(t.members().select(F.col("id").alias("user_id"),
                                          F.col("username").alias("name"), "mobile", "email"),
                       "user_id")

@@ -1,9 +1,10 @@
-"""Published tags: what jobs have assigned since the profiles in ``user_tags`` were stored.
+"""Published tags: what jobs have assigned since the list profiles were stored.
 
 Each job writes its assignments to a new folder, one partition per level-4 tag, and then
-notes which tags they replace.  The current profile is ``user_tags`` with the values of those
-tags exchanged for the newest assignments.  So a job writes its own tags only, jobs do not
-undo each other's, and a run that stops half-way changes nothing.
+notes which tags they replace.  The current profile is the one that the last nightly refresh
+kept, or else ``user_tags``, with the values of those tags exchanged for the newest
+assignments.  So a job writes its own tags only, jobs do not undo each other's, and a run
+that stops half-way changes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from tagweave.operators.profile import BASIC_TAG, merge_profile, to_list_profile
 from tagweave.session import shared_dir
 from tagweave.sources.tables import Tables
-from tagweave.sources.warehouse import hadoop_path
+from tagweave.sources.warehouse import current_version, files_stamp, hadoop_path, write_version
 
 ASSIGNMENTS = "user_id bigint, tag_type int, tag_id bigint, as_of date, parent_id bigint"
 REPLACED = "parent_id bigint, as_of date, run string"
@@ -63,15 +64,30 @@ def newest_runs(tables: Tables) -> dict[str, list[int]]:
     return dict(runs)
 
 
+def kept_folder(tables: Tables) -> str:
+    return f"{store_folder(tables)}/profile-{files_stamp(tables.spark, tables.path('user_tags'))}"
+
+
+def keep_profile(tables: Tables, profile: DataFrame) -> DataFrame:
+    """Store a whole list profile, from which later jobs and refreshes continue."""
+    return tables.spark.read.parquet(write_version(profile, kept_folder(tables)))
+
+
+def kept_profile(tables: Tables) -> DataFrame:
+    """The profile kept last, or ``user_tags`` if there is none since its files were written."""
+    newest = current_version(tables.spark, kept_folder(tables))
+    return tables.spark.read.parquet(newest) if newest else tables.profiles()
+
+
 def current_profile(tables: Tables) -> DataFrame:
     """The list profile ``(row_key, user_id, tag_ids)`` including all published tags."""
     runs = newest_runs(tables)
     if not runs:
-        return tables.profiles()
+        return kept_profile(tables)
     fresh = None
     for run, parents in runs.items():
         part = tables.spark.read.schema(ASSIGNMENTS).parquet(
             f"{store_folder(tables)}/assignments/{run}").filter(F.col("parent_id").isin(parents))
         fresh = part if fresh is None else fresh.unionByName(part)
     replaced = [p for parents in runs.values() for p in parents]
-    return to_list_profile(merge_profile(tables.profiles(), fresh, tables.catalog(), replaced))
+    return to_list_profile(merge_profile(kept_profile(tables), fresh, tables.catalog(), replaced))

@@ -6,12 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tagweave.operators import products as P
 from tagweave.operators import web as W
+from tagweave.operators.orders import recent_purchases
+from tagweave.operators.rules import load_rules, match_bounds
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of
 from tagweave.sources.logs import member_views, usable_views, with_types
 
 # Catalog tags of the web models.
 LAST_VISIT, VISIT_HOURS, DEVICE, PAGE_DWELL, VISIT_FREQUENCY, PAGES_SEEN = 30, 31, 32, 33, 34, 35
+PURCHASE_FREQUENCY, LOGIN_FREQUENCY = 50, 51
+LOGIN_DAYS = 7
 
 
 def view_tags(views: DataFrame, tag: W.ViewTag) -> DataFrame:
@@ -50,6 +55,27 @@ def tag_event_frequency(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return W.visit_frequency(t.members(), stats, rules_of(t, VISIT_FREQUENCY)[VISIT_FREQUENCY])
 
 
+def tag_purchase_login_frequency(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Purchases in 30 days and logins in 7 days of every member, in the next catalog edition's bands."""
+    t = open_tables(spark, data_dir)
+    rules = load_rules(t.read("tag_catalog_next"), [PURCHASE_FREQUENCY, LOGIN_FREQUENCY])
+    recent = usable_views(t.logs(), ("global_user_id", "log_time", "site_global_session")).filter(W.is_recent(as_of, LOGIN_DAYS))
+    logins = recent.groupBy("user_id").agg(F.count_distinct("site_global_session").alias("logins"))
+    counts = (t.members().select(F.col("id").alias("user_id"))
+              .join(recent_purchases(t.orders(), as_of), "user_id", "left").join(logins, "user_id", "left"))
+    tags = [F.struct(F.lit(parent).cast("bigint").alias("parent_id"), events.alias("events"),
+                     match_bounds(events, rules[parent]).alias("tag_id"))
+            for parent, events in ((PURCHASE_FREQUENCY, F.coalesce("purchases", F.lit(0))),
+                                   (LOGIN_FREQUENCY, F.coalesce("logins", F.lit(0))))]
+    return counts.select("user_id", F.inline(F.array(*tags)))
+
+
+def product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each member viewed and ordered each product."""
+    t = open_tables(spark, data_dir)
+    return P.product_interest(t.logs(), t.lines(), t.orders())
+
+
 def tag_items_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of page (product, cart, order, search, coupon) a member viewed."""
     t = open_tables(spark, data_dir)

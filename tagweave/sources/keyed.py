@@ -30,9 +30,13 @@ def rows_to_cells(df: DataFrame, key: str, family: str) -> DataFrame:
             .select("row_key", F.lit(family).alias("family"), "qualifier", "value"))
 
 
-def write_sorted(cells: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write cells globally ordered by ``row_key`` text, then qualifier."""
-    n = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    (cells.repartitionByRange(n, "row_key", "qualifier")
+def write_sorted(cells: DataFrame, path: str) -> None:
+    """Write cells globally ordered by ``row_key`` text, then qualifier; repeated cells once.
+
+    Spark chooses the number of files by the size of the data.  Equal keys meet in one
+    range, so repeats go without another shuffle.
+    """
+    (cells.repartitionByRange("row_key", "qualifier")
+     .dropDuplicates(["row_key", "qualifier"])
      .sortWithinPartitions("row_key", "qualifier")
      .write.parquet(path))

@@ -7,6 +7,7 @@ snapshot; the snapshot being read is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -74,6 +75,18 @@ def hadoop_path(spark, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def files_stamp(spark, *paths: str) -> str:
+    """A short text that changes when files at the paths are added, removed or rewritten."""
+    seen = []
+    for path in paths:
+        p, fs = hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:10]
+
+
 def write_version(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as a new version of the warehouse table at ``table_dir``.
 

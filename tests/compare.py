@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("members", "shop_orders", "order_goods", "web_logs", "log_dump", "user_tags",
-          "member_updates", "tag_catalog", "job_registry", "merge_tags", "merge_members",
+          "member_updates", "tag_catalog", "tag_catalog_next", "job_registry", "merge_tags", "merge_members",
           "embeddings")
 
 

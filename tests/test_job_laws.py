@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tagweave.operators import ml as M
-from tagweave.operators.audience import audience_all, audience_any
-from tagweave.operators.profile import PROFILE_JSON_SCHEMA, parse_profiles
+from tagweave.operators.profile import BASIC_TAG, PROFILE_JSON_SCHEMA, parse_profiles
+from tagweave.operators.search_index import answer_requests, holders_of_any
 from tagweave.plans import (daily, member_jobs, ml_jobs, order_jobs, profile_jobs, web_jobs,
                             io_jobs)
 from tagweave.sources.tables import Tables
@@ -40,14 +40,12 @@ def test_daily_run_equals_the_single_tag_jobs(spark, sf001):
 
 
 def test_all_of_is_subset_of_any_of(spark, sf001):
-    t = Tables(spark, sf001)
-    ids = [156, 157]
-    all_of = {r.user_id for r in audience_all(t.profiles(), ids).collect()}
-    any_of = {r.user_id for r in audience_any(t.profiles(), t.catalog(), ids).collect()}
-    assert all_of <= any_of
-    everyone = audience_all(t.profiles(), []).count()
-    assert everyone == parse_profiles(t.profiles()).filter("user_id is not null") \
-        .select("user_id").distinct().count()
+    index, ids = profile_jobs.search_index(Tables(spark, sf001)), [156, 157]
+    asked = answer_requests(index, {1: [(BASIC_TAG, i) for i in ids], 2: [(BASIC_TAG, ids[0])], 3: []})
+    found = {n: {r.user_id for r in asked.collect() if r.request == n} for n in (1, 2, 3)}
+    assert found[1] <= found[2] <= {r.user_id for r in holders_of_any(index, ids).collect()} < found[3]
+    users = parse_profiles(Tables(spark, sf001).profiles()).filter("user_id is not null")
+    assert found[3] == {r.user_id for r in users.collect()}
 
 
 def test_profile_json_round_trip(spark, odd):

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tagweave.plans import (catalog_jobs, io_jobs, member_jobs, member_queries, ml_jobs,
-                            order_jobs, profile_jobs, web_jobs)
+                            order_jobs, profile_jobs, refresh_jobs, web_jobs)
 from tagweave.plans.sql import reference_sql
 
 from compare import diff, duck, duck_rows, spark_rows
@@ -64,7 +64,7 @@ JOBS = {
     "catalog_level_counts": catalog_jobs.catalog_level_counts,
     "profile_index": profile_jobs.profile_index,
     "profile_json": profile_jobs.profile_json,
-    "profile_wide": profile_jobs.profile_wide,
+    "profile_wide": refresh_jobs.profile_wide,
     "profile_merge": profile_jobs.profile_merge,
     "user_portrait": profile_jobs.user_portrait,
     "coverage_counts": profile_jobs.coverage_counts,
@@ -91,7 +91,7 @@ JOBS = {
     "export_delimited": io_jobs.export_delimited,
     "load_keyed_cells": io_jobs.load_keyed_cells,
     "bulk_load_log_lines": io_jobs.bulk_load_log_lines,
-    "sync_member_upsert": io_jobs.sync_member_upsert,
+    "sync_member_upsert": refresh_jobs.sync_member_upsert,
     "import_validated_members": io_jobs.import_validated_members,
     "import_source_tables": io_jobs.import_source_tables,
     "ml_encode_dictionary": ml_jobs.ml_encode_dictionary,
@@ -101,6 +101,15 @@ JOBS = {
     "ml_minmax_scale": ml_jobs.ml_minmax_scale,
     "ml_accuracy": ml_jobs.ml_accuracy,
     "ml_auc": ml_jobs.ml_auc,
+    "audience_search": profile_jobs.audience_search,
+    "tag_favourite_category": order_jobs.tag_favourite_category,
+    "tag_favourite_product": order_jobs.tag_favourite_product,
+    "product_interest": web_jobs.product_interest,
+    "warehouse_bulk_load": io_jobs.warehouse_bulk_load,
+    "tag_return_rate_bands": order_jobs.tag_return_rate_bands,
+    "tag_purchase_login_frequency": web_jobs.tag_purchase_login_frequency,
+    "wide_profile_refresh": refresh_jobs.wide_profile_refresh,
+    "tag_history": refresh_jobs.tag_history,
 }
 SQL = reference_sql()
 CHECKED = sorted(set(SQL) & set(JOBS))

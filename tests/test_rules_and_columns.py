@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tagweave.functions.masking import mask_identifier, mask_name
 from tagweave.functions.rules import with_rule_bounds
 from tagweave.functions.times import parse_log_time
-from tagweave.operators.audience import audience_composite
 from tagweave.operators.filters import ConditionError, filter_conditions, parse_conditions
 from tagweave.operators.profile import merge_profile
 from tagweave.operators.rules import Rule, match_bounds, match_text
+from tagweave.operators.search_index import basic_index, composite_index, listed_users
 
 
 def test_rule_forms(spark):
@@ -89,7 +89,8 @@ def test_composite_or_binds_tighter(spark):
     profiles = spark.createDataFrame(
         [("u_1", "1", "97,133,214"), ("u_2", "2", "97"), ("u_3", "3", "98, 132"), ("u_4", "4", None)],
         "row_key string, user_id string, tag_ids string")
-    got = [tuple(r) for r in audience_composite(profiles, comps, members).collect()]
+    found = composite_index(basic_index(profiles), comps, members)
+    got = [(r.user_id, r.tag_id) for r in listed_users(found, "tag_id").collect()]
     assert got == [(1, 1)]
 
 
