@@ -50,16 +50,19 @@ def weak_label(colour: Column, ptype: Column) -> Column:
 
 
 def share_vote(labelled: DataFrame, label_col: str, rules: Sequence[Rule],
-               share: float = VOTE_SHARE) -> DataFrame:
+               share: float = VOTE_SHARE, weight: str | None = None) -> DataFrame:
     """``(user_id, share1, tag_id)``: vote of a member's lines by class share.
 
+    A row may stand for several lines, as many as its ``weight``.
+
     ``share1`` is the member's share of class-1 lines; at least ``share``
     takes rule '2' (female), ``1 - share1`` at least ``share`` takes rule '1'.
     """
+    weight = F.col(weight) if weight else F.lit(1)
     female = rule_id(rules, "2")
     male = rule_id(rules, "1")
     s = labelled.groupBy(F.col("member_id").alias("user_id")).agg(
-        (F.sum(F.col(label_col)) / F.count("*")).alias("share1"))
+        (F.sum(F.col(label_col) * weight) / F.sum(weight)).alias("share1"))
     return s.select("user_id", "share1",
                     F.when(F.col("share1") >= share, F.lit(female))
                     .when(F.lit(1.0) - F.col("share1") >= share, F.lit(male))

@@ -32,10 +32,14 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip").transform(df)
 
 
+def is_complete(col: str) -> Column:
+    """Whether an array is there and holds no NULL; never NULL itself."""
+    return F.coalesce(F.forall(F.col(col), lambda x: x.isNotNull()), F.lit(False))
+
+
 def array_features(df: DataFrame, col: str, out: str = "features") -> DataFrame:
     """An ``array<float>`` column as an ML vector; NULL arrays or elements are skipped."""
-    ok = F.col(col).isNotNull() & F.forall(F.col(col), lambda x: x.isNotNull())
-    return df.filter(ok).withColumn(out, array_to_vector(F.col(col).cast("array<double>")))
+    return df.filter(is_complete(col)).withColumn(out, array_to_vector(F.col(col).cast("array<double>")))
 
 
 def kmeans(k: int, seed: int = KMEANS_SEED, max_iter: int = KMEANS_ITERATIONS,
@@ -136,13 +140,13 @@ def forest_classifier(trees: int = 20, depth: int = 5, seed: int = KMEANS_SEED,
 
 
 def categorical_tree_pipeline(cols: Sequence[str], depth: int, bins: int,
-                              label: str = "label") -> Pipeline:
-    """Index text columns as categories, assemble them, learn a tree."""
+                              label: str = "label", weight: str = "weight") -> Pipeline:
+    """Index text columns as categories, assemble them, learn a tree from weighted rows."""
     idx = [f"{c}_idx" for c in cols]
     return Pipeline(stages=[
         StringIndexer(inputCols=list(cols), outputCols=idx, handleInvalid="keep"),
         VectorAssembler(inputCols=idx, outputCol="features"),
-        tree_classifier(depth, bins, "gini", label)])
+        tree_classifier(depth, bins, "gini", label).setWeightCol(weight)])
 
 
 def pca_projection(features: DataFrame, k: int = 4) -> DataFrame:

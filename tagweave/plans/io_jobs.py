@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tagweave.functions.profiles import profile_user
 from tagweave.operators.filters import key_range
-from tagweave.plans.common import open_tables
+from tagweave.plans.common import materialize, open_tables
 from tagweave.session import new_output_path, shared_dir
 from tagweave.sources.catalog_scan import scan_tag_sources
-from tagweave.sources.delimited import parse_log_lines, tab_line
+from tagweave.sources.delimited import LOG_FIELDS, is_short, parse_log_lines, tab_line
 from tagweave.sources.keyed import rows_to_cells, write_sorted
 from tagweave.sources.tables import SOURCE_TABLES, Tables
 from tagweave.sources.warehouse import strip_control, with_key_counts, write_version
@@ -52,10 +52,11 @@ def load_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw log dump into typed rows; write them as sorted keyed cells."""
     t = open_tables(spark, data_dir)
-    rows, short = parse_log_lines(t.read("log_dump"))
-    path = new_output_path(spark, "cells", "web_logs")
-    write_sorted(rows_to_cells(rows, "id", CELL_FAMILY), path)
-    log.info("bulk load dropped %d short lines", short.count())
+    seen = Observation()
+    dump = t.read("log_dump").observe(seen, F.count_if(is_short(F.col("line"), len(LOG_FIELDS))).alias("short"))
+    rows = materialize(parse_log_lines(dump)[0], "log_lines")
+    log.info("bulk load dropped %d short lines", seen.get["short"])
+    write_sorted(rows_to_cells(rows, "id", CELL_FAMILY), new_output_path(spark, "cells", "web_logs"))
     return rows
 
 

@@ -213,31 +213,41 @@ def ml_bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("vec_id", F.col("cluster").cast("int"), F.lit(chosen).alias("k")))
 
 
+def _with_incomplete(t, predicted: DataFrame) -> DataFrame:
+    """Predictions of all test rows: NULL for those without a complete vector."""
+    rest = t.read("embeddings").filter((F.col("vec_id") % TEST_EVERY == 0) & ~M.is_complete("embedding"))
+    return predicted.select("vec_id", F.col("prediction").cast("int")).unionByName(
+        rest.select("vec_id", F.lit(None).cast("int").alias("prediction")))
+
+
 def _report(name: str, predicted: DataFrame) -> None:
     log.info("%s test accuracy %.4f", name, M.accuracy(predicted))
 
 
 def ml_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree (Gini, depth 5, 32 bins) on the embeddings; held-out predictions."""
-    train, test = _split(_embeddings(open_tables(spark, data_dir)))
+    t = open_tables(spark, data_dir)
+    train, test = _split(_embeddings(t))
     model = M.tree_classifier(5, 32).fit(train)
     pred = model.transform(test)
     _report("decision tree", pred)
-    return pred.select("vec_id", F.col("prediction").cast("int").alias("prediction"))
+    return _with_incomplete(t, pred)
 
 
 def ml_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest of 20 trees (depth 5) on the embeddings; held-out predictions."""
-    train, test = _split(_embeddings(open_tables(spark, data_dir)))
+    t = open_tables(spark, data_dir)
+    train, test = _split(_embeddings(t))
     model = M.forest_classifier(20, 5).fit(train)
     pred = model.transform(test)
     _report("random forest", pred)
-    return pred.select("vec_id", F.col("prediction").cast("int").alias("prediction"))
+    return _with_incomplete(t, pred)
 
 
 def ml_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on min-max scaled embeddings; held-out predictions."""
-    feats = _embeddings(open_tables(spark, data_dir))
+    t = open_tables(spark, data_dir)
+    feats = _embeddings(t)
     scaled = (MinMaxScaler(inputCol="features", outputCol="scaled").fit(feats).transform(feats)
               .withColumn("x", vector_to_array(F.col("scaled"))))
     train, test = _split(scaled)
@@ -245,7 +255,7 @@ def ml_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.naive_bayes_fit(train, dim)
     pred = test.select("vec_id", "label", M.naive_bayes_predict(test, model).alias("prediction"))
     _report("naive bayes", pred)
-    return pred.select("vec_id", "prediction")
+    return _with_incomplete(t, pred)
 
 
 def ml_pca(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,34 +355,34 @@ def ml_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(pos, neg, value)], "positives bigint, negatives bigint, auc double")
 
 
-GENDER_FEATURES = ("colour", "ptype")
+GENDER_FEATURES = ("og_color", "product_type")
 ACCURACY_GATE = 0.8
 
 
 def tag_shopping_gender(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Learn the weak label with a tree, score every line, vote per member.
 
-    Tags are published only when train and test accuracy both exceed 0.8.
+    There are few kinds of lines (pairs of colour and type), so lines are counted per member
+    and kind; the tree learns from the weighted kinds and scores each once.  Tags are
+    published only when train and test accuracy both exceed 0.8.
     """
     t = open_tables(spark, data_dir)
     rules = rules_of(t, SHOPPING_GENDER)[SHOPPING_GENDER]
-    norm = lambda c: F.coalesce(L.normalised(F.col(c)), F.lit("unknown"))
-    lines = (L.lines_with_buyer(t.lines(), t.orders(), "id", "og_color", "product_type")
-             .select("id", "member_id", norm("og_color").alias("colour"),
-                     norm("product_type").alias("ptype"),
-                     L.weak_label(F.col("og_color"), F.col("product_type")).cast("double")
-                     .alias("label"),
-                     M.hash_split(F.col("id")).alias("part"))).cache()
+    norm = lambda c: F.coalesce(L.normalised(F.col(c)), F.lit("unknown")).alias(c)
+    lines = L.lines_with_buyer(t.lines(), t.orders(), "id", "og_color", "product_type").select(
+        "member_id", norm("og_color"), norm("product_type"), M.hash_split(F.col("id")).alias("part"))
+    counts = materialize(lines.groupBy("member_id", "part", *GENDER_FEATURES).agg(F.count("*").alias("weight")), "line_kinds")
+    kinds = materialize(counts.groupBy("part", *GENDER_FEATURES).agg(F.sum("weight").alias("weight")).withColumn(
+        "label", L.weak_label(*map(F.col, GENDER_FEATURES)).cast("double")), "weighted_kinds")
     # A tree needs a bin for each category and one for categories it has not seen.
-    kinds = lines.agg(*[F.count_distinct(c) for c in GENDER_FEATURES]).first()
-    bins = max(24, max(kinds) + 1)
-    model: PipelineModel = M.categorical_tree_pipeline(GENDER_FEATURES, 7, bins).fit(
-        lines.filter(F.col("part") == "train"))
-    scored = model.transform(lines).cache()
-    acc = {r["part"]: r["a"] for r in scored.groupBy("part").agg(
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).collect()}
+    bins = max(24, max(kinds.agg(*[F.count_distinct(c) for c in GENDER_FEATURES]).first()) + 1)
+    model: PipelineModel = M.categorical_tree_pipeline(GENDER_FEATURES, 7, bins).fit(kinds.filter(F.col("part") == "train"))
+    scored = model.transform(kinds)
+    right = F.when(F.col("label") == F.col("prediction"), F.col("weight")).otherwise(0)
+    acc = {r["part"]: r["a"] for r in scored.groupBy("part").agg((F.sum(right) / F.sum("weight")).alias("a")).collect()}
     log.info("shopping gender accuracy: train %.4f test %.4f", acc.get("train", 0), acc.get("test", 0))
-    votes = L.share_vote(scored.withColumn("p", F.col("prediction").cast("int")), "p", rules)
+    classes = scored.select(*GENDER_FEATURES, F.col("prediction").cast("int").alias("p")).distinct()
+    votes = L.share_vote(counts.join(classes, [*GENDER_FEATURES]), "p", rules, weight="weight")
     tags = votes.filter(F.col("tag_id").isNotNull()).select("user_id", "tag_id")
     if acc.get("train", 0) > ACCURACY_GATE and acc.get("test", 0) > ACCURACY_GATE:
         tags = tag_and_publish(t, tags, SHOPPING_GENDER, as_of)

@@ -1,39 +1,54 @@
-"""Streaming jobs run to completion over the web logs available now."""
+"""Streaming jobs run to completion over the web logs available now.
+
+Progress and tables stay in the shared folder, so the next run continues where the last
+one stopped.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.plans.common import open_tables
-from tagweave.session import new_output_path
-from tagweave.sources.warehouse import hadoop_path
-from tagweave.streaming.logs import ingest_stream, raw_log_stream
+from tagweave.plans.profile_store import store_folder
+from tagweave.sources.tables import Tables
+from tagweave.sources.warehouse import files_stamp, hadoop_path
+from tagweave.streaming.logs import ingest_stream, raw_log_stream, read_clean
 
 WEB_LOGS_FILE = "web_logs.parquet"
+REPORT_DAY = dt.date(2019, 8, 10)
+
 
+def ingest(t: Tables, hourly: bool = False) -> str:
+    """Take in log files that have arrived since the last run; the folder with the results.
 
-def _run(spark: SparkSession, data_dir: str, hourly: bool):
-    t = open_tables(spark, data_dir)
-    schema = t.logs().schema
-    base = new_output_path(spark, "streams", "web_logs")
-    table, hourly_table = f"{base}/clean", f"{base}/hourly"
-    source, store = hadoop_path(spark, t.path("web_logs"))
-    stream = (raw_log_stream(spark, t.path("web_logs"), schema, "*.parquet")
-              if store.getFileStatus(source).isDirectory()
-              else raw_log_stream(spark, t.data_dir, schema, WEB_LOGS_FILE))
-    q = ingest_stream(stream,
-                      table, f"{base}/checkpoint", hourly_table if hourly else None)
-    q.awaitTermination()
-    return table, hourly_table
+    Logs stored as a folder grow by new files.  A single file that is written anew is a new
+    table, which begins from the start.
+    """
+    source, store = hadoop_path(t.spark, t.path("web_logs"))
+    folder, pattern, name = t.path("web_logs"), "*.parquet", "logs"
+    if not store.getFileStatus(source).isDirectory():
+        folder, pattern, name = t.data_dir, WEB_LOGS_FILE, f"logs-{files_stamp(t.spark, t.path('web_logs'))}"
+    base = f"{store_folder(t)}/streams/{name}{'-hourly' if hourly else ''}"
+    stream = raw_log_stream(t.spark, folder, t.logs().schema, pattern)
+    ingest_stream(stream, f"{base}/clean", f"{base}/checkpoint", f"{base}/hourly" if hourly else None).awaitTermination()
+    return base
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the web logs as a stream into a clean, de-duplicated log table."""
-    table, _ = _run(spark, data_dir, hourly=False)
-    return spark.read.parquet(table).select("id", "user_id", "session", "ts", "url", "agent")
+    base = ingest(open_tables(spark, data_dir))
+    return read_clean(spark, f"{base}/clean").select("id", "user_id", "session", "ts", "url", "agent")
 
 
 def stream_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running page views and distinct members per event-time hour."""
-    _, hourly = _run(spark, data_dir, hourly=True)
-    return spark.read.parquet(hourly).select("hour", "views", F.col("members").cast("bigint"))
+    base = ingest(open_tables(spark, data_dir), hourly=True)
+    return spark.read.parquet(f"{base}/hourly").select("hour", "views", F.col("members").cast("bigint"))
+
+
+def filter_time_range(spark: SparkSession, data_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Page views of one day by event time, copies once, from that day's partition of the clean table."""
+    base = ingest(open_tables(spark, data_dir))
+    return read_clean(spark, f"{base}/clean", [day]).select("id", "ts")

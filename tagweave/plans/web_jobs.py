@@ -96,14 +96,3 @@ def daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
          .filter(F.col("ts").isNotNull() & member.isNotNull() & (member != "")))
     return (v.groupBy(F.to_date("ts").alias("day"))
             .agg(F.approx_count_distinct(member, 0.01).cast("double").alias("visitors")))
-
-
-def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views of 2019-08-10 by event time, half-open, copies once."""
-    t = open_tables(spark, data_dir)
-    # Texts, since a Python datetime is read in the time zone of the machine.
-    lo, hi = "2019-08-10 00:00:00", "2019-08-11 00:00:00"
-    v = with_types(t.logs(), ("id", "log_time"))
-    return (v.filter((F.col("ts") >= F.lit(lo).cast("timestamp_ntz"))
-                     & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
-            .select("id", "ts").dropDuplicates(["id"]))

@@ -16,6 +16,11 @@ def split_fields(line: Column, n: int, sep: str = "\t") -> Column:
     return F.split(line, sep, n)
 
 
+def is_short(line: Column, n: int, sep: str = "\t") -> Column:
+    """Whether a line has fewer than ``n`` fields; a NULL line is empty."""
+    return F.size(split_fields(F.coalesce(line, F.lit("")), n, sep)) < n
+
+
 def parse_delimited(lines: DataFrame, fields: Sequence[str], sep: str = "\t",
                     column: str = "line") -> tuple[DataFrame, DataFrame]:
     """``(parsed, short)``: lines with all fields as text columns, and short lines.

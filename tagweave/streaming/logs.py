@@ -1,31 +1,33 @@
 """Continuous web-log ingestion and hourly view counts.
 
-Both jobs are ``foreachBatch`` sinks over a checkpointed stream, which
-makes them restartable without loss or repetition:
-
-* the clean log table is appended with rows whose id it does not hold yet
-  (an anti-join against the table, pruned to the batch's id range because
-  ids follow arrival), so a replayed batch or a re-sent copy adds nothing
-  and late rows are accepted with no cut-off;
-* the hourly table is recomputed, exactly, only for the hours a batch
-  touches, from the clean table, and those hour partitions are replaced.
-
-State therefore lives in the shared tables, not in the stream's state
-store, and does not grow with the number of ids ever seen.
+Both jobs are ``foreachBatch`` sinks over a checkpointed stream, which makes them
+restartable without loss or repetition:
+
+* the clean log table is kept in one partition per day of event time.  A batch appends the
+  rows whose ids its days do not hold yet, so a replayed batch or a re-sent copy (which has
+  the time of its original) adds nothing, and late rows are accepted with no cut-off;
+* the hourly table is recomputed, exactly, only for the hours a batch touches, and those
+  hour partitions are replaced.
+
+A batch reads only the days it touches, so its work does not grow with the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagweave.functions.times import parse_log_time, whole_number
+from tagweave.sources.warehouse import hadoop_path
 
-CLEAN_COLUMNS = ("id", "user_id", "session", "ts", "url", "agent", "member_text", "hour")
+CLEAN = ("id bigint, user_id bigint, session string, ts timestamp_ntz, url string, agent string, member_text string, "
+         "hour timestamp_ntz, day date")
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
-    """Typed log rows, one per id within the batch."""
+    """Typed log rows, one per id within the batch; rows without a readable time have no day."""
     member = F.trim(F.col("global_user_id"))
     ts = parse_log_time(F.col("log_time"))
     return (raw.select(
@@ -36,29 +38,29 @@ def clean_rows(raw: DataFrame) -> DataFrame:
         F.col("loc_url").alias("url"),
         F.col("user_agent").alias("agent"),
         F.when(member != "", member).alias("member_text"),
-        F.date_trunc("hour", ts.cast("timestamp")).cast("timestamp_ntz").alias("hour"))
+        F.date_trunc("hour", ts.cast("timestamp")).cast("timestamp_ntz").alias("hour"),
+        F.to_date(ts).alias("day"))
         .dropDuplicates(["id"]))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def on_days(days: Iterable) -> Column:
+    """Rows of the given days; ``None`` stands for rows without a readable time."""
+    known = [day for day in days if day is not None]
+    found = F.col("day").isin(known)
+    return found | F.col("day").isNull() if None in days else found
+
+
+def read_clean(spark: SparkSession, table: str, days: Iterable | None = None) -> DataFrame:
+    """The clean log table, or only the partitions of some days; without any batch yet it is empty."""
+    path, store = hadoop_path(spark, table)
+    rows = spark.read.schema(CLEAN).parquet(table) if store.exists(path) else spark.createDataFrame([], CLEAN)
+    return rows if days is None else rows.filter(on_days(days))
 
 
-def append_new(batch: DataFrame, table: str) -> None:
-    """Append the batch's rows whose ids ``table`` does not hold yet."""
-    spark = batch.sparkSession
-    rows = clean_rows(batch)
-    if _table_exists(spark, table):
-        bounds = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        held = (spark.read.parquet(table).select("id")
-                .filter(F.col("id").between(bounds["lo"], bounds["hi"])))
-        rows = rows.join(held, "id", "left_anti")
-    rows.write.mode("append").parquet(table)
+def append_new(rows: DataFrame, table: str, days: Iterable) -> None:
+    """Append those of the clean ``rows``, which are of ``days``, whose ids ``table`` does not hold yet."""
+    rows = rows.join(read_clean(rows.sparkSession, table, days).select("id"), "id", "left_anti")
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
 
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
@@ -72,18 +74,22 @@ def ingest_stream(raw_stream: DataFrame, table: str, checkpoint: str,
     """Start the ingestion; with ``hourly_table`` also maintain hourly counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        append_new(batch, table)
-        if hourly_table is None:
-            return
-        # Hours the batch touches; recounting an hour a copy fell into is harmless.
-        hours = clean_rows(batch).select("hour").filter(F.col("hour").isNotNull()).distinct()
-        if hours.isEmpty():
-            return
-        touched = spark.read.parquet(table).join(hours, "hour", "left_semi")
-        (hourly_counts(touched).withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour_key").parquet(hourly_table))
+        spark, rows = batch.sparkSession, clean_rows(batch).persist()
+        try:
+            days = [r.day for r in rows.select("day").distinct().collect()]
+            if not days:
+                return
+            append_new(rows, table, days)
+            if hourly_table is None:
+                return
+            # Recounting an hour that a copy fell into is harmless.
+            hours = rows.select("hour").filter(F.col("hour").isNotNull()).distinct()
+            touched = read_clean(spark, table, days).join(hours, "hour", "left_semi")
+            (hourly_counts(touched).withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour_key").parquet(hourly_table))
+        finally:
+            rows.unpersist()
 
     writer = raw_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

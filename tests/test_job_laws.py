@@ -138,6 +138,51 @@ def test_classifiers_are_repeatable_on_the_tables(spark, sf001):
         assert set(first) == {v for v in labels if v % 5 == 0}
 
 
+def test_every_test_row_has_a_prediction_or_null(spark, odd):
+    e = Tables(spark, odd).read("embeddings").filter("vec_id % 5 = 0").collect()
+    broken = Counter(r.vec_id for r in e if r.embedding is None or None in r.embedding)
+    assert broken
+    for fn in (ml_jobs.ml_decision_tree, ml_jobs.ml_random_forest, ml_jobs.ml_naive_bayes):
+        found = fn(spark, odd).collect()
+        assert Counter(r.vec_id for r in found) == Counter(r.vec_id for r in e)
+        assert Counter(r.vec_id for r in found if r.prediction is None) == broken
+
+
+def test_a_rule_without_text_tags_nobody(spark):
+    from tagweave.operators import web as W
+    from tagweave.operators.rules import Rule
+    rules = [Rule(tag, 35, tag, text, "literal", None, None, None, None, None) for tag, text in ((1, "/cart"), (2, None), (3, ""))]
+    views = spark.createDataFrame([(7, "https://shop/CART/1"), (8, "https://shop/")], "user_id bigint, loc_url string")
+    tag = W.pages_seen_tag(rules)
+    assert [tuple(r) for r in W.earned(W.view_stats(views, [tag]), tag).collect()] == [(7, 1)]
+
+
+def test_jobs_on_clusters_and_lines(spark, sf001):
+    """Ranks follow the centres, score ranges match the members, and lines keep their order."""
+    ranked = {r.cluster: r for r in ml_jobs.join_cluster_rank(spark, sf001).collect()}
+    assert sorted(r.rank for r in ranked.values()) == [*range(1, len(ranked) + 1)]
+    summary = ml_jobs.cluster_summary(spark, sf001).collect()
+    tiers = Counter(r.tag_id for r in ml_jobs.tag_customer_value(spark, sf001).collect())
+    assert {r.tag_id: r.members for r in summary} == tiers and all(r.min_score <= r.max_score for r in summary)
+    for fn, parent in ((ml_jobs.tag_activity, 41), (ml_jobs.tag_promo_sensitivity, 42)):
+        values = {r.id for r in Tables(spark, sf001).catalog().filter(F.col("pid") == parent).collect()}
+        found = fn(spark, sf001).collect()
+        assert found and {r.tag_id for r in found} <= values and len({r.user_id for r in found}) == len(found)
+    records = io_jobs.scan_multi_source(spark, sf001)
+    assert {r.pos for r in records.select("pos").distinct().collect()} == {1, 2}
+    assert records.filter("try_parse_json(record) is null").count() == 0
+
+
+def test_cluster_jobs_on_vectors(spark, sf001):
+    ids = {r.vec_id for r in Tables(spark, sf001).read("embeddings").filter(M.is_complete("embedding")).collect()}
+    flat = ml_jobs.ml_kmeans(spark, sf001).collect()
+    assert {r.vec_id for r in flat} == ids and {r.cluster for r in flat} <= {*range(10)}
+    curve = ml_jobs.ml_k_sweep(spark, sf001).collect()
+    assert [r.k for r in curve] == [*range(2, 11)] and sum(r.chosen for r in curve) == 1
+    divided = ml_jobs.ml_bisecting_kmeans(spark, sf001).collect()
+    assert {r.vec_id for r in divided} == ids and {r.cluster for r in divided} <= {*range(divided[0].k)}
+
+
 def test_classifiers_beat_the_majority_share_when_labels_carry_signal(spark):
     # Made-up separable data for the test: label c sits around the point (c, c, ...).
     rng = np.random.default_rng(7)

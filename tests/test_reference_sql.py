@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tagweave.plans import (catalog_jobs, io_jobs, member_jobs, member_queries, ml_jobs,
-                            order_jobs, profile_jobs, refresh_jobs, web_jobs)
+                            order_jobs, profile_jobs, refresh_jobs, stream_jobs, web_jobs)
 from tagweave.plans.sql import reference_sql
 
 from compare import diff, duck, duck_rows, spark_rows
@@ -52,7 +52,7 @@ JOBS = {
     "rfe_metrics": web_jobs.rfe_metrics,
     "rfe_scores": ml_jobs.rfe_scores,
     "rfe_total_score": ml_jobs.rfe_total_score,
-    "filter_time_range": web_jobs.filter_time_range,
+    "filter_time_range": stream_jobs.filter_time_range,
     "date_normalize": member_queries.date_normalize,
     "catalog_rules": catalog_jobs.catalog_rules,
     "catalog_sources": catalog_jobs.catalog_sources,
