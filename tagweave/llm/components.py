@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tagweave.plans.common import materialize
+from tagweave.plans.common import materialize, stored_result
 
 
+@stored_result("components")
 def components(edges: DataFrame, name: str) -> DataFrame:
     """``(node, root)`` of every node of ``edges`` (columns ``a`` and ``b``, both bigint).
 

@@ -1,4 +1,4 @@
-"""Duplicate lines of a corpus, exact ones and those within a few byte edits.
+"""Duplicate lines of a corpus, exact ones and those within a few edited characters.
 
 Two lines within ``EDITS`` edits share a segment: cut the shorter into one segment more than
 there may be edits, and one of them stands unchanged in the other, hardly shifted.  Lines
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, functions as F
 from tagweave.llm.components import components
 from tagweave.llm.ngram_join import runs
 from tagweave.llm.textbatch import SPACE, Flat, byte_values, mix, powers, slices, texts
-from tagweave.plans.common import materialize
+from tagweave.plans.common import materialize, stored_result
 
 EDITS = 2
 #: Shorter lines have duplicates only where they are equal.
-MIN_BYTES = 30
+MIN_CHARS = 30
 #: Keys shared by more lines are divided before lines are compared.
 MANY_LINES = 256
 _PLACES = np.arange(0, 64, 4).astype(np.uint64)
@@ -81,20 +81,29 @@ def probes(edits: int) -> Iterator[tuple[int, int, int]]:
                     yield shorter, part, shift
 
 
-def segment_keys(spans: Spans, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
-    """One column of keys for each probe; a line's own segments are among them."""
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of UTF-8 data begins, and the end; how many begin before each byte, and in all."""
+    lead = (data & 0xC0) != 0x80
+    return np.append(np.flatnonzero(lead), len(data)), np.concatenate(([0], np.cumsum(lead)))
+
+
+def segment_keys(spans: Spans, places: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
+    """One column of keys for each probe; a line's own segments are among them.
+
+    Lines are given by their characters, which begin at ``places``.
+    """
     keys = []
     for shorter, part, shift in probes(edits):
         length = ends - starts - shorter
         first, last = (length * k // (edits + 1) for k in (part, part + 1))
         a = np.clip(starts + first + shift, starts, ends)
         b = np.clip(starts + last + shift, a, ends)
-        keys.append(spans.hash(a, b, length * (edits + 1) + part))
+        keys.append(spans.hash(places[a], places[b], length * (edits + 1) + part))
     return np.stack(keys, 1)
 
 
 def letter_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sixteen counts of low byte halves per line, each modulo 16, packed in 64 bits."""
+    """Sixteen counts of low halves of characters per line, each modulo 16, packed in 64 bits."""
     packed = np.zeros(len(starts), np.uint64)
     for k in range(0, 16, 4):
         sums = np.zeros(len(data) + 1, np.uint64)
@@ -114,6 +123,12 @@ def counts_near(a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
     return np.minimum(gap, np.uint64(16) - gap).sum(1) <= 2 * edits
 
 
+def code_points(line: bytes) -> np.ndarray:
+    if line.isascii():
+        return np.frombuffer(line, np.uint8)
+    return np.frombuffer(line.decode(errors="replace").encode("utf-32-le"), np.int32)
+
+
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
     """Whether each pair of lines is within ``edits`` edits.
 
@@ -123,13 +138,13 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     out = np.zeros(len(left), bool)
     order = np.argsort(np.fromiter(map(len, left), np.int64, len(left)), kind="stable")
     for part in np.split(order, range(2048, len(order), 2048)):
-        a, b = [left[i] for i in part], [right[i] for i in part]
+        a, b = [code_points(left[i]) for i in part], [code_points(right[i]) for i in part]
         n, m = (np.fromiter(map(len, x), np.int64, len(part)) for x in (a, b))
         width = int(max(n.max(initial=0), m.max(initial=0))) + 2 * edits + 1
-        x, y = np.full((width, len(part)), 256, np.int16), np.full((width + 2 * edits, len(part)), 257, np.int16)
+        x, y = np.full((width, len(part)), -1, np.int32), np.full((width + 2 * edits, len(part)), -2, np.int32)
         for i, (p, q) in enumerate(zip(a, b)):
-            x[:len(p), i] = np.frombuffer(p, np.uint8)
-            y[edits:edits + len(q), i] = np.frombuffer(q, np.uint8)
+            x[:len(p), i] = p
+            y[edits:edits + len(q), i] = q
         reach = [np.full(len(part), sum(1 << (edits + k) for k in range(e + 1)), np.int64) for e in range(edits + 1)]
         full, gap = (1 << (2 * edits + 1)) - 1, m - n
         close = np.abs(gap) <= edits
@@ -242,13 +257,16 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
             _, _, starts, ends = line_spans(flat)
             spans = Spans(flat.data)
             lines, first = np.unique(spans.lines(starts, ends), return_index=True)
-            long = (ends - starts)[first] >= MIN_BYTES
-            lines, starts, ends = lines[long], starts[first[long]], ends[first[long]]
+            places, count = characters(flat.data)
+            starts, ends = count[starts[first]], count[ends[first]]
+            long = ends - starts >= MIN_CHARS
+            lines, starts, ends = lines[long], starts[long], ends[long]
             if len(lines):
-                keys = segment_keys(spans, starts, ends, edits)
+                keys = segment_keys(spans, places, starts, ends, edits)
+                signs = flat.data[places[1:] - 1]  # the last byte stands for its character
                 spread = lambda x: pa.array(np.repeat(x, keys.shape[1]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel().view(np.int64)), spread(lines), spread(letter_counts(flat.data, starts, ends))],
+                    [pa.array(keys.ravel().view(np.int64)), spread(lines), spread(letter_counts(signs, starts, ends))],
                     ["key", "line", "letters"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,13 +306,15 @@ def near_lines(rows: DataFrame, edits: int) -> DataFrame:
     return by_key(found.join(body, "line").select("key", "line", "letters", "body")).mapInArrow(verified, "a bigint, b bigint")
 
 
+@stored_result("line-duplicates")
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
     """``(id, n_lines, duplicates)`` of every document.
 
     Lines linked by chains of near ones form a class; its first line, by id and then by
     number, stays, and ``duplicates`` lists all others as ``(line, first_id)``.  ``n_lines``
     counts lines with more than white space; the others are never duplicates.  Null and
-    empty texts have no lines.  Rows with the same id count as one document.
+    empty texts have no lines.  Rows with the same id count as one document, whose lines with
+    the same number count once.
     """
     rows = texts(docs, id_col, text_col).filter("id is not null")
 
@@ -313,7 +333,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "n > 1").select("line", "first"), "line-firsts")
     copied = lines.join(first, "line", "left").select("id", "number", F.when(
         F.struct("id", "number") != F.col("first"), F.struct(F.col("number").alias("line"), F.col("first.id").alias("first_id"))).alias("copy"))
-    found = copied.groupBy("id").agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_set("copy")).alias("duplicates"))
+    found = copied.groupBy("id").agg(F.size(F.collect_set("number")).cast("bigint").alias("n_lines"), F.sort_array(F.collect_set("copy")).alias("duplicates"))
     return rows.select("id").join(found, "id", "left").select(
         "id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce("duplicates", F.array().cast("array<struct<line:int,first_id:bigint>>")).alias("duplicates"))

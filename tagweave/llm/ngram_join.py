@@ -7,8 +7,9 @@ tree is walked once for all sets together: the overlap with a shared beginning i
 once, and a subtree is left when what remains of its sets cannot reach the needed overlap.
 
 Keys of small sets are their first n-grams in hash order, as many as must hold a common
-one.  Larger sets use bands of min-hashes; 24 bands of three miss a pair at a similarity of
-0.85 less than once in a thousand million cases, and one at 0.8 less than once in ten million.
+one.  Larger sets use bands of min-hashes.  24 bands of three miss a pair of 89 n-grams in
+about 7 of a hundred million cases at a similarity of 0.85, and in 3 of a million at 0.8;
+with ``exact`` they use their first n-grams too, which misses none but takes more keys.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tagweave.llm.components import components
 from tagweave.llm.textbatch import LOWER, Flat, hash_words, mix, shingle, slices, texts, words
-from tagweave.plans.common import materialize
+from tagweave.plans.common import materialize, stored_result
 
 BANDS, ROWS = 24, 3
 SMALL, LARGE = 64, 88       # sets of a size between the two have both kinds of keys
@@ -43,22 +44,22 @@ def gram_sets(flat: Flat, size: int) -> list[np.ndarray]:
     return sets
 
 
-def keys_of(grams: np.ndarray, percent: int) -> np.ndarray:
+def keys_of(grams: np.ndarray, percent: int, exact: bool = False) -> np.ndarray:
     """Keys of which two similar sets have one in common."""
     n, keys = len(grams), []
-    if 0 < n <= LARGE:
+    if 0 < n <= LARGE or n and exact:
         keys.append(grams[:n - -(-percent * n // 100) + 1])
-    if n > SMALL:
+    if n > SMALL and not exact:
         picks = grams[np.searchsorted(grams, _POINTS) % n].reshape(ROWS, BANDS)
         keys.append(mix(picks[0] + np.uint64(3) * mix(picks[1] + np.uint64(5) * mix(picks[2] + _BAND))))
     return np.unique(np.concatenate(keys)) if keys else grams
 
 
-PROFILE = "id bigint, n bigint, node bigint, keys array<bigint>, bins binary"
+PROFILE = "id bigint, copy bigint, n bigint, node bigint, keys array<bigint>, bins binary"
 
 
-def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Size, hash, keys and histogram of each document's set."""
+def profiles(docs: DataFrame, size: int, percent: int, exact: bool = False) -> DataFrame:
+    """Size, hash, keys and histogram of each document's set; ``copy`` tells texts of one id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for flat in slices(batches):
@@ -66,9 +67,9 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             node = np.array([mix(s).sum(dtype=np.uint64) for s in sets]) * np.array([2 * len(s) + 1 for s in sets], np.uint64)
             bins = [np.bincount((s >> np.uint64(20)).astype(np.int64) % BINS, minlength=BINS).astype("<u4").tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [flat.rows.column("id").cast(pa.int64()), pa.array([*map(len, sets)], pa.int64()), pa.array(node.view(np.int64)),
-                 pa.array([keys_of(s, percent).astype(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(bins, pa.binary())],
-                ["id", "n", "node", "keys", "bins"])
+                [flat.rows.column("id").cast(pa.int64()), flat.rows.column("copy"), pa.array([*map(len, sets)], pa.int64()),
+                 pa.array(node.view(np.int64)), pa.array([keys_of(s, percent, exact).astype(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(bins, pa.binary())],
+                ["id", "copy", "n", "node", "keys", "bins"])
 
     return docs.mapInArrow(run, PROFILE)
 
@@ -205,7 +206,9 @@ def join_families(members: DataFrame, size: int, percent: int) -> DataFrame:
         "family", "tile").applyInArrow(run, "node bigint, root bigint, links bigint")
 
 
-def join_documents(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+@stored_result("ngram-join")
+def join_documents(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", text_col: str = "text",
+                   exact: bool = False) -> DataFrame:
     """``(id, n_shingles, component_id, n_links)`` of every document.
 
     Two documents link when their sets' Jaccard similarity is at least ``percent`` per cent;
@@ -213,19 +216,19 @@ def join_documents(docs: DataFrame, size: int, percent: int, id_col: str = "doc_
     with nothing.  Equal sets are joined as one, and count as links of each other.  Rows with
     a null id cannot be named and are left out; a repeated id counts as often as it occurs.
     """
-    rows = texts(docs, id_col, text_col).filter("id is not null")
-    profile = materialize(profiles(rows, size, percent), "ngram-profiles")
+    rows = texts(docs, id_col, text_col, F.xxhash64(text_col).alias("copy")).filter("id is not null")
+    profile = materialize(profiles(rows, size, percent, exact), "ngram-profiles")
     nodes = materialize(profile.filter("n > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("keys").alias("keys"),
+        F.min("id").alias("id"), F.min(F.struct("id", "copy"))["copy"].alias("copy"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("keys").alias("keys"),
         F.first("bins").alias("bins")), "ngram-nodes")
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1").select("key")
     keyed = keyed.join(shared, "key").join(nodes.select("node", "n", "bins"), "node")
     families = components(family_links(keyed, percent), "ngram-families").withColumnRenamed("root", "family")
 
-    known = families.join(nodes.select("node", "id", "n", "copies"), "node")
+    known = families.join(nodes.select("node", "id", "copy", "n", "copies"), "node")
     blocks = known.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_GRAMS)).alias("blocks"))
-    members = known.join(blocks, "family").join(rows, "id")
+    members = known.join(blocks, "family").join(rows, ["id", "copy"]).dropDuplicates(["id", "copy"])
     links = materialize(join_families(members, size, percent), "ngram-links")
 
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")), "ngram-components")

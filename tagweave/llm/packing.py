@@ -91,5 +91,5 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
                          pa.array([first + b for b in bins], pa.int64()), pa.array(offsets, pa.int64())],
                         [f.split()[0] for f in PACKED.split(", ")])
 
-    group = F.pmod(F.xxhash64("id", F.lit(11)), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.coalesce("id", "ids_crc32"), F.lit(11)), F.lit(groups))  # no id: by their tokens
     return pieces.withColumn("part", group).groupBy("part").applyInArrow(run, PACKED)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagweave.llm.textbatch import KIND, LOWER, byte_values, hash_spans, slices, texts, words
-from tagweave.plans.common import materialize
+from tagweave.plans.common import materialize, stored_result
 
 MIN_LETTERS, MIN_COUNT, RATIO = 6, 5, 5
 PARTS, DIFFERENT = 4, 2
@@ -106,6 +106,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     return roots
 
 
+@stored_result("spelling")
 def spelling_variants(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS,
                       min_count: int = MIN_COUNT, ratio: int = RATIO) -> DataFrame:
     """``(word, form, root, n, n_near, form_n)`` for each word of some length and frequency.

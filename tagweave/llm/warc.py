@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tagweave.llm.textbatch import texts
 
@@ -138,11 +138,16 @@ class SeekableReader:
 
 
 def first_copies(pages: DataFrame, id_col: str, body_col: str, min_bytes: int) -> DataFrame:
-    """``(id, refers_to)`` of each page whose payload a page with a smaller id has too."""
-    digests = pages.select(F.col(id_col).alias("id"), F.sha1(F.coalesce(body_col, F.lit("")).cast("binary")).alias("sha"),
+    """``(id, sha, refers_to)`` of each payload that a page with a smaller id has too, once per id."""
+    digests = pages.select(F.col(id_col).alias("id"), sha_of(body_col).alias("sha"),
                            F.octet_length(F.coalesce(body_col, F.lit(""))).alias("n")).filter(F.col("n") >= min_bytes)
     groups = digests.groupBy("sha").agg(F.min("id").alias("refers_to"), F.count("*").alias("copies"))
-    return digests.join(groups.filter("copies > 1"), "sha").filter("id > refers_to").select("id", "refers_to")
+    later = digests.join(groups.filter("copies > 1"), "sha").filter("id > refers_to")
+    return later.select("id", "sha", "refers_to").distinct()
+
+
+def sha_of(body: str) -> Column:
+    return F.sha1(F.coalesce(body, F.lit("")).cast("binary"))
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -150,7 +155,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write one record per page below ``folder`` and return the manifest.
 
     Of equal payloads of at least ``min_bytes`` bytes, the page with the smallest id is a
-    response and the others revisit it.  A null payload is empty.  The manifest must be
+    response and the others revisit it.  A null payload is empty.  Repeated rows are written
+    as often as they occur; those of a response are all responses.  The manifest must be
     stored before it is used: a task that runs again writes new archives, and only those
     that the stored manifest names count.
     """
@@ -177,8 +183,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     store, path = open_folder(folder)
     store.create_dir(path)
-    bodies = texts(pages, id_col, body_col, F.col(url_col).alias("url"))
-    return bodies.join(first_copies(pages, id_col, body_col, min_bytes), "id", "left").mapInArrow(run, MANIFEST)
+    bodies = texts(pages, id_col, body_col, F.col(url_col).alias("url"), sha_of(body_col).alias("sha"))
+    copies = first_copies(pages, id_col, body_col, min_bytes)
+    return bodies.join(copies, ["id", "sha"], "left").drop("sha").mapInArrow(run, MANIFEST)
 
 
 def read_archives(manifest: DataFrame, folder: str, payload: bool = True) -> DataFrame:

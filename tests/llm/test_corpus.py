@@ -129,7 +129,7 @@ def test_duplicate_lines_equal_all_pairs(spark, none):
     places = [(i, k, x.encode()) for i, t in rows for k, x in enumerate((t or "").split("\n")) if x.strip()]
     group = {x: {x} for _, _, x in places}
     for a, b in combinations(group, 2):
-        if min(len(a), len(b)) >= lines.MIN_BYTES and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2:
+        if min(len(a), len(b)) >= lines.MIN_CHARS and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2:
             joined = group[a] | group[b]
             group.update(dict.fromkeys(joined, joined))
     first, wanted = {}, {i: [0, []] for i, _ in rows}
@@ -146,6 +146,30 @@ def test_duplicate_lines_equal_all_pairs(spark, none):
     assert lines.duplicate_lines(none).isEmpty()
 
 
+def test_edits_count_characters_and_repeated_rows_count_once(spark):
+    """Made-up lines of Chinese and accented letters, and a document that occurs twice."""
+    pick = random.Random(6)
+    base = "".join(pick.choices("的一是不了人我在有他这中大来上个国é", k=40))
+    near, far = base[:9] + "時" + base[10:30] + base[31:], "時時時" + base[3:]
+    rows = [(1, base), (2, near), (3, far), (4, f"{base}\nonly here"), (4, f"{base}\nonly here"), (5, near), (5, near)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    found = materialize(lines.duplicate_lines(made), "test-characters")
+    got = {r.id: (r.n_lines, [tuple(d) for d in r.duplicates]) for r in found.collect()}
+    assert got == {1: (1, []), 2: (1, [(0, 1)]), 3: (1, []), 4: (2, [(0, 1)]), 5: (1, [(0, 1)])}
+    left = sorted(tuple(r) for r in lines.without_duplicates(made, found).collect())
+    assert left == [(1, base), (3, far), (4, "only here"), (4, "only here")]
+
+
+def test_repeated_ids_join_as_often_as_they_occur(spark):
+    """Made-up words; id 1 occurs twice with the same text, id 3 with two different ones."""
+    text, other = (" ".join(f"{k}{i}" for i in range(120)) for k in "ab")
+    rows = [(1, text), (1, text), (2, text + " end"), (3, other), (3, text + " tail"), (4, other + " end")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    for exact in (False, True):
+        got = sorted(tuple(r) for r in ngram_join.join_documents(made, 4, 85, exact=exact).collect())
+        assert got == [(1, 117, 1, 3), (1, 117, 1, 3), (2, 118, 1, 3), (3, 117, 3, 1), (3, 118, 1, 3), (4, 118, 3, 1)]
+
+
 def test_dividing_large_groups_keeps_near_lines_together():
     pick = np.random.RandomState(5)
     raw = pick.randint(97, 101, (lines.MANY_LINES + 90, 12)).astype(np.uint8)
@@ -259,6 +283,17 @@ def test_archives_round_trip(spark):
     assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: 2, 4: 1, 5: None}
 
 
+def test_archives_keep_every_payload_of_repeated_ids(spark):
+    from tagweave.session import new_output_path
+    folder = new_output_path(spark, "test-archives", "b")
+    pages = spark.createDataFrame([(1, "u", "x"), (5, "u", "y"), (5, "u", "y"), (7, "u", "own"), (7, "u", "x"), (8, "u", "y")],
+                                  "page_id long, url string, html string")
+    manifest = materialize(warc.write_archives(pages, folder), "test-manifest")
+    got = sorted((r.id, r.refers_to or 0, bytes(r.payload)) for r in warc.read_archives(manifest, folder).collect())
+    assert got == [(1, 0, b"x"), (5, 0, b"y"), (5, 0, b"y"), (7, 0, b"own"), (7, 1, b""), (8, 5, b"")]
+    assert warc.write_archives(pages.limit(0), folder).isEmpty()
+
+
 def test_damaged_payloads_are_noticed():
     """The record is made up, and so is its damage."""
     whole = warc.record(7, "http://a/", b"some payload", None)
@@ -342,12 +377,28 @@ def test_url_lists(spark):
     assert got == {i: (d is not None, d) for i, (_, _, d) in enumerate(cases)}
 
 
-def test_pipeline_stages_keep_columns(spark, odd):
-    rows = corpus_pipeline.table(spark, odd, "documents")
+def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, odd):
+    docs = corpus_pipeline.table(spark, odd, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = materialize(stage(spark, rows, odd), "test-stage")
-        assert kept.columns == rows.columns and 0 < kept.count() <= rows.count()
-        rows = kept
+        kept = materialize(stage(spark, docs, odd), "test-stage")
+        assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+        docs = kept
+    whole, sizes = Counter(), {}
+    for row in corpus_pipeline.STAGES[-1][1](spark, docs, odd).collect():
+        whole[row.doc_id] += row.length
+        sizes[row.doc_id] = row.doc_tokens
+    assert whole == sizes and set(sizes) == {r.doc_id for r in docs.select("doc_id").collect()}
+    assert min(sizes.values()) > 1  # no document is empty but for its end mark
+
+
+def test_intermediate_tables_are_removed(spark):
+    from pathlib import Path
+    from tagweave.session import shared_dir
+    work = Path(shared_dir(spark).removeprefix("file:")) / "tagweave/work"
+    before = set(work.glob("*"))
+    made = spark.createDataFrame([(i, f"{'some words of a line ' * 3}{i % 3}") for i in range(9)], "doc_id long, text string")
+    results = [lines.duplicate_lines(made), ngram_join.join_documents(made, 4, 85)]
+    assert len(set(work.glob("*")) - before) == 2 and all(r.count() == 9 for r in results)
 
 
 def test_pipeline_keeps_each_document_once(spark):
