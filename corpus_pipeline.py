@@ -4,7 +4,7 @@ Each stage takes all documents that the one before it has kept.  ``run`` stores
 stage's result in the shared folder, so a lost executor costs one stage at most.
 
 A document without an id gets one from its text in the first stage.  Of several rows with
-the same id, one is packed.
+the same id, that stage keeps the least, if it accepts any of them.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop texts without a letter or unlike every language that the corpus names."""
     docs = with_ids(docs)
     found = predict_language(docs, fit_profiles(docs))
-    return keep(docs, found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    return one_per_id(keep(docs, found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and it once."""
-    return one_per_id(keep(docs, join_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT).filter("component_id = id")))
+    """Keep the document with the smallest id of each group of near copies."""
+    return keep(docs, join_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT).filter("component_id = id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
