@@ -19,7 +19,7 @@ from tagweave.operators import orders as O
 from tagweave.operators import web as W
 from tagweave.operators.member_tags import MEMBER_ATTRIBUTES, attribute_tags
 from tagweave.operators.rules import CatalogError, Rule, validate_rules
-from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of, work_tables
 from tagweave.plans.profile_store import publish
 from tagweave.sources.logs import member_views
 from tagweave.sources.tables import Tables
@@ -123,7 +123,8 @@ def daily_tag_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     tags = scheduled_tags(t)
     members = t.members().select(*member_columns(tags)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = publish(t, daily_assignments(t, as_of, tags, members), tags, as_of)
+        with work_tables(spark):
+            written = publish(t, daily_assignments(t, as_of, tags, members), tags, as_of)
     finally:
         members.unpersist()
     return written.select("user_id", "tag_type", "parent_id", "tag_id", "as_of")

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructType
 from tagweave.operators import history as H
 from tagweave.operators.orders import buy_cycle_tags
 from tagweave.operators.profile import merge_profile, parse_profiles, placed_tags, to_list_profile, widen
-from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of, work_tables
 from tagweave.plans.daily import daily_assignments, member_columns, scheduled_tags
 from tagweave.plans.profile_jobs import profiles, wide_columns
 from tagweave.plans.profile_store import keep_profile, kept_profile, publish, store_folder
@@ -74,8 +74,9 @@ def nightly_profile_refresh(spark: SparkSession, data_dir: str, as_of: dt.date =
     members = refresh_members(t)
     registered = members.select(F.col("id").alias("user_id")).distinct()
     tags = scheduled_tags(t)
-    found = daily_assignments(t, as_of, tags, members.select(*member_columns(tags)))
-    fresh = publish(t, found.join(registered, "user_id", "left_semi"), tags, as_of)
+    with work_tables(spark):
+        found = daily_assignments(t, as_of, tags, members.select(*member_columns(tags)))
+        fresh = publish(t, found.join(registered, "user_id", "left_semi"), tags, as_of)
     merged = merge_profile(kept_profile(t), fresh, t.catalog(), tags).join(registered, "user_id", "left_semi")
     return parse_profiles(keep_profile(t, to_list_profile(merged))).select("user_id", "tag_ids")
 
@@ -128,12 +129,13 @@ def snapshot_table(t: Tables) -> PartTable:
 def run_dates(t: Tables, dates: Sequence[dt.date]) -> None:
     """Compute the dated tags as of each date and replace the snapshots of these dates."""
     rules = rules_of(t, PURCHASE_CYCLE, LAST_VISIT, VISIT_FREQUENCY)
-    stats = materialize(H.visit_stats(usable_views(t.logs()), dates), "visits_by_date")
-    found = {PURCHASE_CYCLE: H.purchase_recency(t.orders(), dates, rules[PURCHASE_CYCLE]),
-             LAST_VISIT: H.visit_recency(stats, dates, rules[LAST_VISIT]),
-             VISIT_FREQUENCY: H.visit_frequency(t.members(), stats, dates, rules[VISIT_FREQUENCY])}
-    parts = [tags.withColumn("parent_id", F.lit(parent).cast("bigint")) for parent, tags in found.items()]
-    snapshot_table(t).replace(parts[0].unionByName(parts[1]).unionByName(parts[2]), dates)
+    with work_tables(t.spark):
+        stats = materialize(H.visit_stats(usable_views(t.logs()), dates), "visits_by_date")
+        found = {PURCHASE_CYCLE: H.purchase_recency(t.orders(), dates, rules[PURCHASE_CYCLE]),
+                 LAST_VISIT: H.visit_recency(stats, dates, rules[LAST_VISIT]),
+                 VISIT_FREQUENCY: H.visit_frequency(t.members(), stats, dates, rules[VISIT_FREQUENCY])}
+        parts = [tags.withColumn("parent_id", F.lit(parent).cast("bigint")) for parent, tags in found.items()]
+        snapshot_table(t).replace(parts[0].unionByName(parts[1]).unionByName(parts[2]), dates)
 
 
 def tag_history(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = HISTORY_DATES) -> DataFrame:
