@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagweave.functions.profiles import tag_id_list
 from tagweave.functions.times import parse_log_time, whole_number
 from tagweave.functions.validation import MOBILE_PATTERN, well_formed
-from tagweave.plans import ml_jobs, stream_jobs, web_jobs
+from tagweave.plans import ml_jobs, stream_jobs
 from tagweave.sources.libsvm import libsvm_lines
 
 LONG_ID = 1234567890123456789
@@ -42,12 +42,13 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
     assert stream_jobs.stream_hourly_views(spark, scratch).count() == stream_jobs.stream_hourly_views(spark, sf001).count()
 
 
-def test_day_filter_does_not_depend_on_the_machine(spark, sf001, monkeypatch):
-    rows = web_jobs.filter_time_range(spark, sf001).count()
+def test_day_filter_does_not_depend_on_the_machine(spark, sf001, scratch, monkeypatch):
+    rows = stream_jobs.filter_time_range(spark, sf001).count()
+    spark.read.parquet(f"{sf001}/web_logs.parquet").write.parquet(f"{scratch}/web_logs.parquet")
     monkeypatch.setenv("TZ", "Asia/Shanghai")
     time.tzset()
     try:
-        assert web_jobs.filter_time_range(spark, sf001).count() == rows
+        assert stream_jobs.filter_time_range(spark, scratch).count() == rows
     finally:
         monkeypatch.undo()
         time.tzset()
