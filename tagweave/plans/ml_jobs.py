@@ -14,6 +14,7 @@ from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tagweave.operators import forecast
 from tagweave.operators import lines as L
 from tagweave.operators import ml as M
 from tagweave.operators import orders as O
@@ -22,6 +23,7 @@ from tagweave.operators import web as W
 from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of, tag_and_publish
 from tagweave.session import new_output_path, shared_dir
 from tagweave.sources.logs import member_views
+from tagweave.sources.warehouse import files_stamp
 
 log = logging.getLogger(__name__)
 
@@ -389,3 +391,31 @@ def tag_shopping_gender(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     else:
         log.warning("shopping gender tags not written: accuracy gate not met")
     return tags
+
+
+FORECAST_FROM = dt.date(2019, 8, 1)
+FORECAST_DAYS = 30
+
+
+def purchase_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = FORECAST_FROM) -> DataFrame:
+    """Probability that each member registered before ``as_of`` buys within 30 days from then.
+
+    The model learns who bought in the 30 days up to ``as_of`` from what was known before
+    them; it is saved under its date.  If no one was registered by then, nothing can be
+    learned, and every probability is 0.5.
+    """
+    t = open_tables(spark, data_dir)
+    members, orders = t.members(), t.orders()
+    span = dt.timedelta(days=FORECAST_DAYS)
+    earlier = forecast.with_answers(forecast.buying_habits(members, orders, as_of - span), orders, as_of - span, as_of)
+    habits = forecast.buying_habits(members, orders, as_of)
+    if earlier.isEmpty():
+        return habits.select("user_id", F.lit(0.5).alias("probability"))
+    path = model_path(spark, "purchase_forecast", as_of, f"{t.data_dir} {files_stamp(spark, t.path('members'), t.path('shop_orders'))}")
+    model = fit_or_load(forecast.purchase_model(), earlier, path, PipelineModel)
+    scored = materialize(model.transform(habits).select(
+        "user_id", vector_to_array("probability")[1].alias("probability")), "purchase-forecast")
+    seen = forecast.with_answers(scored, orders, as_of, as_of + span)
+    if seen.select("label").distinct().count() == 2:
+        log.info("purchase forecast of %s: area under the ROC curve %.4f", as_of, M.auc(seen, "probability", "label"))
+    return scored

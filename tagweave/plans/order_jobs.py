@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import lines as L
 from tagweave.operators import orders as O
+from tagweave.operators import products as P
 from tagweave.operators.rules import load_rules, match_bounds, validate_rules
-from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of, tag_and_publish
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of, tag_and_publish, work_tables
+from tagweave.session import new_output_path
 
 # Catalog tags of the purchase models.
 PURCHASE_CYCLE, PAYMENT_METHOD, LATEST_PAYMENT = 20, 21, 22
 AVERAGE_ORDER, LARGEST_ORDER, RETURN_RATE, DISCOUNT_DEPTH = 23, 24, 25, 26
 SHOPPING_GENDER = 28
+RECOMMENDED = 10
 
 
 def tag_buy_cycle(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -151,3 +154,14 @@ def count_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     # A plain filter reaches the Parquet scan as pushed predicates (row groups
     # whose statistics exclude 'alipay' are skipped); the count is map-side.
     return hits.agg(F.count(F.lit(1)).alias("n"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products per member that others bought together with what the member has."""
+    t = open_tables(spark, data_dir)
+    path = new_output_path(spark, "recommendations", "products")
+    with work_tables(spark):
+        bought = materialize(P.purchases(t.lines(), t.orders()), "purchases")
+        close = materialize(P.companions(bought, RECOMMENDED), "companions")
+        P.recommendations(bought, close, RECOMMENDED).write.parquet(path)
+    return spark.read.parquet(path)

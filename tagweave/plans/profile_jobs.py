@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import audience as A
 from tagweave.operators import profile as P
+from tagweave.operators import products
 from tagweave.operators import search_index as I
 from tagweave.operators.catalog import catalog_leaves
 from tagweave.operators.member_tags import MEMBER_ATTRIBUTES, single_attribute_tag
 from tagweave.operators.orders import buy_cycle_tags
-from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of
+from tagweave.plans.common import DEFAULT_AS_OF, materialize, open_tables, rules_of, work_tables
 from tagweave.plans.profile_store import current_profile, kept_folder, newest_runs, store_folder
 from tagweave.session import new_output_path
 from tagweave.sources.tables import Tables
@@ -156,3 +157,12 @@ def audience_export(spark: SparkSession, data_dir: str, published: bool = False)
     (out.write.option("header", True).option("maxRecordsPerFile", EXPORT_ROWS_PER_FILE)
      .csv(path))
     return out
+
+
+def item_profile(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
+    """Profile each product by the tags of its buyers; the result is stored beside the user profiles."""
+    t = open_tables(spark, data_dir)
+    with work_tables(spark):
+        bought = materialize(products.purchases(t.lines(), t.orders()), "purchases")
+        path = write_version(products.item_profiles(profiles(t, published), bought), f"{store_folder(t)}/item-profiles")
+    return spark.read.parquet(path)

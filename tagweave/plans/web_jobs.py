@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagweave.operators import products as P
 from tagweave.operators import web as W
+from tagweave.operators.attribution import order_sources
 from tagweave.operators.orders import recent_purchases
 from tagweave.operators.rules import load_rules, match_bounds
 from tagweave.plans.common import DEFAULT_AS_OF, open_tables, rules_of
@@ -76,6 +77,13 @@ def product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.product_interest(t.logs(), t.lines(), t.orders())
 
 
+def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit before each order, and the site that led to it."""
+    t = open_tables(spark, data_dir)
+    views = usable_views(t.logs(), ("id", "global_user_id", "log_time", "site_global_session", "ref_url"))
+    return order_sources(t.orders(), views)
+
+
 def tag_items_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of page (product, cart, order, search, coupon) a member viewed."""
     t = open_tables(spark, data_dir)

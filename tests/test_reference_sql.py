@@ -110,6 +110,10 @@ JOBS = {
     "tag_purchase_login_frequency": web_jobs.tag_purchase_login_frequency,
     "wide_profile_refresh": refresh_jobs.wide_profile_refresh,
     "tag_history": refresh_jobs.tag_history,
+    "item_profile": profile_jobs.item_profile,
+    "product_recommendations": order_jobs.product_recommendations,
+    "order_attribution": web_jobs.order_attribution,
+    "live_profile": stream_jobs.live_profile,
 }
 SQL = reference_sql()
 CHECKED = sorted(set(SQL) & set(JOBS))
