@@ -83,7 +83,8 @@ def with_signatures(counts: DataFrame) -> DataFrame:
 def near_words(counts: DataFrame) -> DataFrame:
     """``(word, other, other_n)`` for all pairs of words one edit apart, in both directions."""
     keyed = with_signatures(counts)
-    a, b = keyed.alias("a"), keyed.alias("b")
+    # Spark takes the many keys of a word for as small as the word and would broadcast them.
+    a, b = keyed.alias("a"), keyed.alias("b").hint("merge")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.word") < F.col("b.word"))
                    & (F.levenshtein("a.word", "b.word", 1) == 1)).select(
         F.col("a.word").alias("x"), F.col("a.n").alias("xn"), F.col("b.word").alias("y"), F.col("b.n").alias("yn")).distinct()

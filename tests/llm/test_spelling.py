@@ -59,6 +59,17 @@ def test_variants_equal_all_pairs(spark):
     assert any(r[1] and r[1] != r[2] for r in expected(texts, 1, 1, 5))
 
 
+def test_keys_are_never_broadcast(spark, scratch, capsys):
+    """A word has some twenty keys; those of a small word table can fill the driver's memory."""
+    counts = [("letter", 50), ("leter", 5), ("lettre", 7)]
+    spark.createDataFrame(counts, "word string, n bigint").write.parquet(f"{scratch}/words")
+    near = spelling.near_words(spark.read.parquet(f"{scratch}/words"))
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, near.collect())) == [("leter", "letter", 50), ("letter", "leter", 5)]
+
+
 def test_no_text_gives_no_words(spark):
     for rows in ([], [(None,), ("",)]):
         assert spelling.spelling_variants(spark.createDataFrame(rows, "text string")).collect() == []
