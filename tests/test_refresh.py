@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -19,7 +20,9 @@ from tagweave.sources.warehouse import upsert
 
 @pytest.fixture
 def shop(sf001, scratch):
-    return shutil.copytree(sf001, f"{scratch}/shop")  # a folder for which no other test stores anything
+    folder = shutil.copytree(sf001, f"{scratch}/shop")  # a folder for which no other test stores anything
+    os.chmod(folder, 0o755)  # the tables may be read-only, and so is their copy
+    return folder
 
 
 def rows(df):

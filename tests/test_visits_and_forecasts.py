@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import shutil
 
@@ -27,6 +28,7 @@ def epoch(day: dt.date) -> int:
 def test_live_profile_does_not_depend_on_how_rows_arrive(spark, odd, scratch):
     """Rows come in small files out of order, then again as copies after a restart."""
     shop = shutil.copytree(odd, f"{scratch}/shop", ignore=shutil.ignore_patterns("web_logs*"))
+    os.chmod(shop, 0o755)  # the tables may be read-only, and so is their copy
     logs, place = Tables(spark, odd).logs(), f"{shop}/web_logs.parquet"
     wanted = {user: list(tags) for user, tags in duck_rows(duck(odd), reference_sql()["live_profile"])}
     late = F.col("id") % 3 == 0
